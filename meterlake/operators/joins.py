@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side of at most this many rows is shipped to every executor. Lookup
+# tables of the lake (zones, delivered files, file statistics, CSV headers)
+# stay far below it; above it the join falls back to a shuffle join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows. Callers pass small,
+    bounded relations (a lookup table or a per-file aggregate); anything
+    larger is left to Spark's shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
