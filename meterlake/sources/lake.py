@@ -62,6 +62,17 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by a job, or an empty frame when nothing was written.
+
+    A partitioned job whose every partition failed writes no folder at all.
+    The schema binds column types, including the partition column's.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
