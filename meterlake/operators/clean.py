@@ -34,14 +34,20 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.where(~incomplete())
 
 
-def drop_missing_required(df: DataFrame) -> DataFrame:
-    """Vendor, pickup time and total only, without rows missing any of them (NaN total is missing)."""
+def drop_missing_required(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Vendor, pickup time and total only, without rows missing any of them (NaN total is missing).
+
+    ``keep`` names extra columns (such as ``source_month``) carried along
+    unchanged and not checked.
+    """
+    required = ["VendorID", PICKUP, "total_amount"]
     projected = df.select(
+        *keep,
         F.col("VendorID").cast(T.LongType()).alias("VendorID"),
         F.col(PICKUP).cast(T.TimestampNTZType()).alias(PICKUP),
         nan_to_null(F.col("total_amount").cast(T.DoubleType())).alias("total_amount"),
     )
-    return projected.dropna(how="any")
+    return projected.dropna(how="any", subset=required)
 
 
 def dedup_rows(df: DataFrame, columns: list[str] = schema.TRIP_NAMES) -> DataFrame:
