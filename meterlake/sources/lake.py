@@ -73,7 +73,8 @@ def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system, qualified path and JVM view for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,13 +82,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs_and_path(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """Complete versions of ``table`` as (number, folder name), oldest first."""
-    fs, hpath, jvm = _fs_and_path(spark, table)
+    fs, hpath, jvm = filesystem(spark, table)
     if not fs.exists(hpath):
         return []
     found = []
