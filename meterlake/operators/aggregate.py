@@ -13,18 +13,16 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.functions.columns import PICKUP, nan_to_null, pickup_date
-
+from meterlake.operators.layout import sized_broadcast
 
 def _revenue() -> Column:
     """Sum of ``total_amount`` skipping NULL and NaN; 0 when nothing is left."""
     return F.coalesce(F.sum(nan_to_null("total_amount")), F.lit(0.0)).alias("total_revenue")
 
-
 def _trips() -> Column:
     """A trip is a row with a vendor; rows without one add revenue but no trip."""
     return F.count("VendorID").alias("total_trips")
 
-
 def daily_measures() -> list[Column]:
     """The five measures of the full daily rollup, in table order."""
     return [
@@ -35,11 +33,9 @@ def daily_measures() -> list[Column]:
         _revenue(),
     ]
 
-
 def _dated(trips: DataFrame) -> DataFrame:
     return trips.where(F.col(PICKUP).isNotNull()).withColumn("pickup_date", pickup_date())
 
-
 def daily_trip_metrics(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per pickup date (per ``by`` group and date) of trips, revenue and means.
 
@@ -47,12 +43,10 @@ def daily_trip_metrics(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     return _dated(trips).groupBy(*by, "pickup_date").agg(*daily_measures())
 
-
 def daily_revenue(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per pickup date with trip count and revenue only."""
     return _dated(trips).groupBy(*by, "pickup_date").agg(_trips(), _revenue())
 
-
 def lean_daily_revenue(required: DataFrame, by: tuple[str, ...] = ("source_month",)) -> DataFrame:
     """Trips and revenue per date of rows that already have vendor, pickup and total.
 
@@ -65,7 +59,6 @@ def lean_daily_revenue(required: DataFrame, by: tuple[str, ...] = ("source_month
         .agg(F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
     )
 
-
 def dedup_by_key(daily: DataFrame, key: str = "pickup_date", measures: list[str] | None = None) -> DataFrame:
     """One row per key (all NULL keys form one row), each measure picked separately.
 
@@ -75,19 +68,16 @@ def dedup_by_key(daily: DataFrame, key: str = "pickup_date", measures: list[str]
     measures = measures or schema.DAILY_MEASURES
     return daily.groupBy(key).agg(*[F.max(m).alias(m) for m in measures])
 
-
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
-
 def zone_daily_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily measures per pickup zone, labelled with the zone lookup's names.
 
     The trips are rolled up first; only the (date, zone) result meets the
     lookup, which is a fixed-size table joined by broadcast.
     """
-    from meterlake.operators.joins import sized_broadcast
 
     rolled = _dated(trips).groupBy("pickup_date", "PULocationID").agg(
         _trips(),

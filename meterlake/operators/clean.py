@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.functions.columns import PICKUP, is_missing, is_positive, nan_to_null
-from meterlake.operators.joins import sized_broadcast
+from meterlake.operators.layout import sized_broadcast
 from meterlake.workspace import materialize
 
 

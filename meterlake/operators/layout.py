@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Data layout helpers: size-checked broadcasts and spreading small inputs over all cores."""
 
 from __future__ import annotations
 
@@ -20,3 +20,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    A small or unsplittable input (one Parquet row group, one gzip file) is
+    read by a single task; per-row work that is expensive, such as typing
+    text lines, then runs on one core. Large inputs already arrive in many
+    partitions and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

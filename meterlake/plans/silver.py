@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.columns import trip_duration_min
 from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows, filter_valid_trips
-from meterlake.operators.joins import sized_broadcast
+from meterlake.operators.layout import sized_broadcast
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_partitioned
 from meterlake.workspace import materialize
