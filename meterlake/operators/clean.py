@@ -87,33 +87,46 @@ def cap_rows_per_month(
     """Keep the first ``n`` rows of each month, ordering by file name and row position.
 
     ``None`` keeps everything. The month is never gathered into one task:
-    per-file row counts (one row per file) give each file's offset within its
-    month, and a row's position is its file's offset plus its rank in the
-    file. Where a file's row positions are gap-free (``max - min + 1`` equals
-    its row count, as positions within a delivered file are) the rank is
-    ``row - min``; only a file that crosses the cap and has gaps is ranked
-    with a window.
+
+    1. Per-file row counts (one row per file) give each file's offset within
+       its month, so a file lies wholly inside the cap, wholly outside it, or
+       crosses it; at most one file per month crosses.
+    2. For a crossing file with ``room`` rows left, the cut ``row < first +
+       room`` is exact when exactly ``room`` rows lie below it, which holds
+       for gap-free positions and is verified by one count over that file.
+    3. Only a crossing file that fails the check (gaps or repeated positions)
+       is ranked with a window, and only its own rows enter that window.
     """
     if n is None:
         return df
     if n < 0:
         raise ValueError("n must not be negative")
-    files = df.groupBy(month, file).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
+    files = df.groupBy(month, file).agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"))
     before = Window.partitionBy(month).orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
     files = (
         files.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .withColumn("_dense", (F.col("_hi") - F.col("_lo") + 1) == F.col("_rows"))
         .withColumn("_room", F.lit(n) - F.col("_offset"))
         .where(F.col("_room") > 0)
+        .withColumn("_cut", F.col("_lo") + F.col("_room"))
+    )
+    files = materialize(files)
+    crossing = files.where(F.col("_rows") > F.col("_room")).select(month, file, "_cut")
+    below = (
+        df.join(sized_broadcast(crossing), [month, file], "inner")
+        .where(F.col(row) < F.col("_cut"))
+        .groupBy(month, file)
+        .agg(F.count(F.lit(1)).alias("_below"))
+    )
+    files = materialize(
+        files.join(below, [month, file], "left").withColumn(
+            "_exact", F.coalesce(F.col("_below"), F.lit(0)) == F.col("_room")
+        )
     )
-    files = sized_broadcast(materialize(files))
-    joined = df.join(files, [month, file], "inner")
+    joined = df.join(sized_broadcast(files), [month, file], "inner")
     whole = F.col("_rows") <= F.col("_room")
-    dense_cut = F.col("_dense") & ((F.col(row) - F.col("_lo")) < F.col("_room"))
-    simple = joined.where(whole | dense_cut)
-    ranked = joined.where(~whole & ~F.col("_dense"))
+    cut = F.col("_exact") & (F.col(row) < F.col("_cut"))
+    simple = joined.where(whole | cut)
+    ranked = joined.where(~whole & ~F.col("_exact"))
     ranked = ranked.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(month, file).orderBy(row)) - 1
     ).where(F.col("_rank") < F.col("_room"))
