@@ -190,25 +190,32 @@ def month_health_profile(spark: SparkSession, trips: DataFrame, deliveries: Data
     )
 
 
+def trip_fingerprint() -> Column:
+    """A 64-bit hash of the 18 trip columns that equal trips share and distinct trips do not.
+
+    ``xxhash64`` skips NULL arguments, so a bit mask of which columns are NULL
+    is hashed too; otherwise rows differing only in which column is NULL
+    would collide. ``+ 0.0`` makes -0.0 and 0.0 one value and NaN hashes to
+    one canonical value, as rows compare when de-duplicated.
+    """
+    doubles = set(schema.DOUBLE_TRIP_NAMES)
+    mask = F.lit(0).cast(T.LongType())
+    for i, n in enumerate(schema.TRIP_NAMES):
+        mask = mask + F.when(F.col(n).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast(T.LongType())
+    values = [(F.col(n) + F.lit(0.0)) if n in doubles else F.col(n) for n in schema.TRIP_NAMES]
+    return F.xxhash64(mask, *values)
+
+
 def approx_distinct_trips_by_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month: exact row count and a HyperLogLog++ estimate of distinct trips.
 
-    Each column enters the sketch as (is-NULL flag, value) so that rows
-    differing only in which column is NULL stay distinct, and ``+ 0.0`` makes
-    -0.0 and 0.0 one value, as they are when rows are de-duplicated. The
-    sketch is a fixed-size partial aggregate, so no month is gathered in one
-    place.
+    Each row enters the sketch as its :func:`trip_fingerprint`. The sketch is
+    a fixed-size partial aggregate (about 16 KB per month at ``rsd=0.01``), so
+    no month is gathered in one place.
     """
-    doubles = set(schema.DOUBLE_TRIP_NAMES)
-    fields = [
-        F.struct(
-            F.col(n).isNull(), (F.col(n) + F.lit(0.0)) if n in doubles else F.col(n)
-        )
-        for n in schema.TRIP_NAMES
-    ]
     return trips.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(F.struct(*fields), rsd).cast(T.DoubleType()).alias("distinct_trips_estimate"),
+        F.approx_count_distinct(trip_fingerprint(), rsd).cast(T.DoubleType()).alias("distinct_trips_estimate"),
     )
 
 

@@ -8,6 +8,7 @@ lands unpartitioned. Landing a month again replaces that month only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.months import parse_month
 from meterlake.operators.clean import dedup_keep_first
+from meterlake.operators.layout import spread
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
 
@@ -31,7 +33,11 @@ REJECTED_SCHEMA = schema.struct(
 
 def csv_bronze_rows(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Typed CSV lines as bronze rows: month from the delivery log, row = line number - 2."""
-    typed = csv_lines.with_month(csv_lines.scan_csv_typed(lines), deliveries)
+    return csv_bronze_rows_from(csv_lines.with_month(csv_lines.scan_csv_typed(lines), deliveries))
+
+
+def csv_bronze_rows_from(typed: DataFrame) -> DataFrame:
+    """Bronze rows from accepted typed lines that carry their ``source_month``."""
     return typed.select(
         *schema.TRIP_NAMES,
         "source_month",
@@ -42,7 +48,8 @@ def csv_bronze_rows(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def bronze_rows(trips: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every Parquet trip row and every CSV line that types, with lineage columns."""
-    return tables.scan_parquet(trips).unionByName(csv_bronze_rows(lines, deliveries).select(*schema.BRONZE_NAMES))
+    parquet_rows = tables.scan_parquet(spread(trips))
+    return parquet_rows.unionByName(csv_bronze_rows(lines, deliveries).select(*schema.BRONZE_NAMES))
 
 
 def land_bronze(
@@ -54,9 +61,17 @@ def land_bronze(
         "rejected": lake.path("bronze", "rejected_csv_lines"),
         "zones": lake.path("bronze", "taxi_zones"),
     }
-    write_partitioned(bronze_rows(trips, lines, deliveries), paths["trips"])
-    rejected = csv_lines.with_month(csv_lines.rejected_lines(lines), deliveries)
-    write_partitioned(rejected.select(*REJECTED_SCHEMA.fieldNames()), paths["rejected"])
+    # Typed lines feed both the landed rows and the quarantine; keeping them
+    # for the two writes types every line once.
+    typed = csv_lines.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = csv_lines.with_month(csv_lines.accepted(typed), deliveries)
+        rows = tables.scan_parquet(spread(trips)).unionByName(csv_bronze_rows_from(accepted))
+        write_partitioned(rows, paths["trips"])
+        rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries)
+        write_partitioned(rejected.select(*REJECTED_SCHEMA.fieldNames()), paths["rejected"])
+    finally:
+        typed.unpersist()
     write_parquet(tables.conform(zones, schema.ZONE_COLUMNS), paths["zones"])
     return paths
 
@@ -95,7 +110,7 @@ def run_publish_month(spark: SparkSession, data_dir: str, month: str = "2021-03"
     """Land the trips by month, republish one month de-duplicated, return the table."""
     trips = tables.trips(spark, data_dir)
     table = Lake.fresh(spark, "lake", lake_root).path("bronze", "taxi_trips")
-    write_partitioned(trips.select(*schema.BRONZE_NAMES), table)
+    write_partitioned(spread(trips.select(*schema.BRONZE_NAMES)), table)
     # The new content is computed from the delivered trips, never from the
     # table being replaced: overwriting a partition that the same job reads
     # would destroy its own input.

@@ -14,6 +14,7 @@ dynamic partition overwrite, so writing one month never touches another.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.columns import trip_duration_min
 from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows, filter_valid_trips
-from meterlake.operators.layout import sized_broadcast
+from meterlake.operators.layout import sized_broadcast, spread
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_partitioned
 from meterlake.workspace import materialize
@@ -59,7 +60,11 @@ def silver_clean(lines: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Da
     A month with any line of the wrong field count or a field that does not
     fit its type fails as a whole and yields no rows.
     """
-    typed = csv_lines.with_month(csv_lines.typed_lines(lines), deliveries)
+    return silver_clean_typed(csv_lines.with_month(csv_lines.typed_lines(lines), deliveries))
+
+
+def silver_clean_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`silver_clean` from typed lines that already carry their ``source_month``."""
     status = materialize(csv_month_status(typed))
     good = status.where(~F.col("failed")).select("source_month")
     rows = clean_rows(typed.join(sized_broadcast(good), "source_month", "left_semi"))
@@ -82,9 +87,17 @@ def cleaning_audit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def publish_silver_clean(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Write rule-cleaned silver per month (good months only) and return the status report."""
-    rows, status = silver_clean(lines, deliveries)
-    write_partitioned(rows, path)
+    """Write rule-cleaned silver per month (good months only) and return the status report.
+
+    The typed lines feed both the month status and the cleaned rows; they
+    are kept for the two passes so every line is typed once.
+    """
+    typed = csv_lines.with_month(csv_lines.typed_lines(lines), deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, status = silver_clean_typed(typed)
+        write_partitioned(rows, path)
+    finally:
+        typed.unpersist()
     return status
 
 
@@ -116,7 +129,7 @@ def publish_silver_capped(
     trips: DataFrame, path: str, n: int | None = 500_000, months: list[str] | None = None
 ) -> DataFrame:
     """Write capped silver for the months that keep rows; return the per-month status."""
-    write_partitioned(silver_capped(trips, n), path)
+    write_partitioned(spread(silver_capped(trips, n)), path)
     written = read_table_or_empty(trips.sparkSession, path, CAPPED_SCHEMA)
     return materialize(capped_month_status(trips, written, months))
 
