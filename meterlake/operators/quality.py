@@ -296,3 +296,32 @@ def assert_model_tests(results: DataFrame) -> None:
             "failed data tests: " + ", ".join(f"{r.model}.{r.column_name}:{r.test}={r.status}" for r in bad),
             rows,
         )
+
+
+# Pickup zones that mean "unknown" in the zone lookup.
+UNKNOWN_ZONES = [264, 265]
+# The two valid store-and-forward flags.
+FLAGS = ["Y", "N"]
+
+
+def trip_quality_by_month(trips: DataFrame) -> DataFrame:
+    """Per source month: rows and counts of each kind of dirt found in raw trips, in one pass."""
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    both = pickup.isNotNull() & dropoff.isNotNull()
+    distance, fare = F.col("trip_distance"), F.col("fare_amount")
+    zone, flag = F.col("PULocationID"), F.col("store_and_fwd_flag")
+    checks = {
+        "missing_pickup": pickup.isNull(),
+        "missing_dropoff": dropoff.isNull(),
+        "negative_duration": both & (dropoff < pickup),
+        "zero_duration": both & (dropoff == pickup),
+        "bad_distance": distance.isNull() | F.isnan(distance) | (distance <= 0),
+        "bad_fare": fare.isNull() | F.isnan(fare) | (fare <= 0),
+        "stray_pickup": pickup.isNotNull() & (F.date_format(pickup, "yyyy-MM") != F.col("source_month")),
+        "unknown_zone": zone.isNull() | zone.isin(UNKNOWN_ZONES),
+        "odd_flag": flag.isNotNull() & ~flag.isin(FLAGS),
+    }
+    return trips.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.sum(F.when(cond, 1).otherwise(0)).cast(T.LongType()).alias(name) for name, cond in checks.items()],
+    )

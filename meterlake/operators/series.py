@@ -169,5 +169,52 @@ def kpi_columns(series: DataFrame) -> DataFrame:
     return with_unit_ratios(series).select(*KPI_COLUMNS)
 
 
-def as_double(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.withColumns({n: F.col(n).cast(T.DoubleType()) for n in names})
+def weekly_kpis(series: DataFrame) -> DataFrame:
+    """One row per ISO week of the dated series: totals, revenue per trip and growth.
+
+    Growth compares each week's revenue with the previous week present in
+    the series; it is NULL for the first week and when that revenue is 0 or
+    NULL. The week rows are few (one per calendar week), so the lag runs over
+    a single small partition.
+    """
+    weeks = (
+        with_iso_week(series)
+        .where(F.col(DATE).isNotNull())
+        .groupBy(F.col("_iso_year").alias("iso_year"), F.col("_iso_week").alias("iso_week"))
+        .agg(
+            F.min(F.date_trunc("week", DATE).cast(T.DateType())).alias("week_start"),
+            F.count(F.lit(1)).alias("days"),
+            F.sum(REVENUE).alias("total_revenue"),
+            F.sum("total_trips").cast(T.LongType()).alias("total_trips"),
+            F.sum("total_passengers").cast(T.LongType()).alias("total_passengers"),
+        )
+    )
+    prev = F.lag("total_revenue").over(Window.orderBy("iso_year", "iso_week"))
+    return weeks.withColumns(
+        {
+            "revenue_per_trip": safe_ratio("total_revenue", "total_trips"),
+            "revenue_growth": F.try_divide(F.col("total_revenue") - prev, prev),
+        }
+    )
+
+
+def trailing_revenue_scores(series: DataFrame, days: int = 28, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each dated row's revenue against the mean and sample deviation of the previous ``days`` rows.
+
+    The current row is not part of its own baseline, so a spike cannot hide
+    itself; the trailing window follows trends that a whole-series z-score
+    would flag as anomalies.
+    """
+    dated = series.where(F.col(DATE).isNotNull())
+    trailing = Window.partitionBy(*by).orderBy(DATE).rowsBetween(-days, -1)
+    scored = dated.select(
+        *by,
+        DATE,
+        REVENUE,
+        F.count(REVENUE).over(trailing).alias("baseline_days"),
+        F.avg(REVENUE).over(trailing).alias("trailing_mean"),
+        F.stddev_samp(REVENUE).over(trailing).alias("trailing_sd"),
+    )
+    return scored.withColumn(
+        "rolling_z_score", F.try_divide(F.col(REVENUE) - F.col("trailing_mean"), F.col("trailing_sd"))
+    )

@@ -138,3 +138,8 @@ def run_model_tests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return quality.model_tests(models, as_of)
 
 
+
+
+def run_trip_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each kind of dirt in the raw trips, per source month."""
+    return quality.trip_quality_by_month(tables.trips(spark, data_dir))

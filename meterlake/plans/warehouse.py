@@ -229,3 +229,27 @@ def run_weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
     """Days more than ``threshold`` sample standard deviations from mean revenue."""
     return revenue_anomalies(_series(spark, data_dir), threshold)
+
+
+def rolling_revenue_anomalies(
+    series: DataFrame, threshold: float = 3.0, days: int = 28, min_days: int = 7
+) -> DataFrame:
+    """Days whose revenue is more than ``threshold`` trailing deviations from the trailing mean.
+
+    Only days with at least ``min_days`` earlier revenues in their window are
+    judged, so the start of the series is not flagged for lack of history.
+    """
+    scored = S.trailing_revenue_scores(series, days)
+    return scored.where(
+        (F.col("baseline_days") >= min_days) & (F.abs("rolling_z_score") > F.lit(float(threshold)))
+    ).select("pickup_date", "total_revenue", "trailing_mean", "trailing_sd", "rolling_z_score")
+
+
+def run_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue, trips, passengers, revenue per trip and week-over-week growth."""
+    return S.weekly_kpis(_series(spark, data_dir))
+
+
+def run_rolling_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days far from their trailing four-week revenue baseline."""
+    return rolling_revenue_anomalies(_series(spark, data_dir))
