@@ -24,7 +24,7 @@ from meterlake.functions.columns import trip_duration_min
 from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows, filter_valid_trips
 from meterlake.operators.layout import sized_broadcast, spread
 from meterlake.sources import csv_lines, tables
-from meterlake.sources.lake import Lake, read_table_or_empty, write_partitioned
+from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
 from meterlake.workspace import materialize
 
 SILVER_CLEAN_COLUMNS = schema.TRIP_NAMES + ["trip_duration_min", "source_month"]
@@ -74,16 +74,7 @@ def silver_clean_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cleaning_audit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows and columns before and after cleaning for each CSV month."""
     rows, status = silver_clean(lines, deliveries)
-    after = rows.groupBy("source_month").agg(F.count(F.lit(1)).alias("rows_after"))
-    joined = status.join(after, "source_month", "left")
-    return joined.select(
-        "source_month",
-        F.col("rows_before").cast(T.LongType()).alias("rows_before"),
-        F.lit(len(schema.TRIP_NAMES)).cast(T.IntegerType()).alias("cols_before"),
-        F.when(~F.col("failed"), F.coalesce(F.col("rows_after"), F.lit(0))).cast(T.LongType()).alias("rows_after"),
-        F.when(~F.col("failed"), F.lit(len(schema.TRIP_NAMES) + 1)).cast(T.IntegerType()).alias("cols_after"),
-        F.col("failed"),
-    )
+    return audit_from_status(status, rows).drop("first_rejected")
 
 
 def publish_silver_clean(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
@@ -161,12 +152,33 @@ def run_parse_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed
 
 
+def audit_from_status(status: DataFrame, silver: DataFrame) -> DataFrame:
+    """Cleaning audit from a month status report and the published silver rows."""
+    after = silver.groupBy("source_month").agg(F.count(F.lit(1)).alias("rows_after"))
+    joined = status.join(after, "source_month", "left")
+    return joined.select(
+        "source_month",
+        F.col("rows_before").cast(T.LongType()).alias("rows_before"),
+        F.lit(len(schema.TRIP_NAMES)).cast(T.IntegerType()).alias("cols_before"),
+        F.when(~F.col("failed"), F.coalesce(F.col("rows_after"), F.lit(0))).cast(T.LongType()).alias("rows_after"),
+        F.when(~F.col("failed"), F.lit(len(schema.TRIP_NAMES) + 1)).cast(T.IntegerType()).alias("cols_after"),
+        F.col("failed"),
+        F.col("first_rejected"),
+    )
+
+
 def run_silver_clean(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Publish rule-cleaned silver of the CSV months and return it read back."""
+    """Publish rule-cleaned silver of the CSV months and return it read back.
+
+    The cleaning report (rows and columns before and after, failed months and
+    their first offending line) is written beside the silver table.
+    """
     lake = Lake.fresh(spark, "silver", lake_root)
     path = lake.path("silver_clean")
-    publish_silver_clean(spark, _lines(spark, data_dir), _deliveries(spark, data_dir), path)
-    return read_table_or_empty(spark, path, SILVER_CLEAN_SCHEMA).select(*SILVER_CLEAN_COLUMNS)
+    status = publish_silver_clean(spark, _lines(spark, data_dir), _deliveries(spark, data_dir), path)
+    silver = read_table_or_empty(spark, path, SILVER_CLEAN_SCHEMA)
+    write_parquet(audit_from_status(status, silver), lake.path("silver_clean_report"))
+    return silver.select(*SILVER_CLEAN_COLUMNS)
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +190,6 @@ def run_silver_capped(spark: SparkSession, data_dir: str, n: int = 500_000, lake
     """Publish capped silver of the Parquet months and return it read back."""
     lake = Lake.fresh(spark, "silver", lake_root)
     path = lake.path("silver_capped")
-    publish_silver_capped(tables.trips(spark, data_dir), path, n)
+    status = publish_silver_capped(tables.trips(spark, data_dir), path, n)
+    write_parquet(status, lake.path("silver_capped_report"))
     return read_table_or_empty(spark, path, CAPPED_SCHEMA).select(*schema.BRONZE_NAMES)
