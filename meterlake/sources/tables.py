@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A registered table or view by name, such as the staging view or a materialized mart."""
+    return spark.table(name)
+
+
 def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
     """Bind columns by name and cast them to the canonical types, in canonical order.
 

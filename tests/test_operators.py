@@ -223,3 +223,19 @@ def test_no_data_folder_is_named_in_the_library():
         for name in files:
             if name.endswith((".py", ".sql")):
                 assert "testdata" not in open(os.path.join(folder, name)).read(), name
+
+
+def test_gzip_files_type_like_landed_lines(spark, sf0001, scratch):
+    import gzip
+
+    lines = tables.read_table(spark, sf0001, "trip_csv_lines")
+    files: dict[str, list[str]] = {}
+    for r in lines.orderBy("file_name", "line_number").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, text in files.items():
+        with gzip.open(os.path.join(scratch, name), "wt") as out:
+            out.write("\n".join(text) + "\n")
+    typed, rejected = csv_lines.read_csv_typed(spark, scratch)
+    want = csv_lines.scan_csv_typed(lines)
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert rejected.count() == csv_lines.rejected_lines(lines).count()
