@@ -17,6 +17,7 @@ the same months without duplicating rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,14 +45,22 @@ GOLD_SCHEMA = schema.struct(
 
 
 def month_health(
-    spark: SparkSession, trips: DataFrame, deliveries: DataFrame, start: str, max_attempts: int, cap: int | None
+    spark: SparkSession,
+    trips: DataFrame,
+    deliveries: DataFrame,
+    start: str,
+    max_attempts: int,
+    capped: DataFrame,
 ) -> DataFrame:
-    """One row per candidate month: attempt number, delivery flag, input rows and silver rows."""
+    """One row per candidate month: attempt number, delivery flag, input rows and silver rows.
+
+    ``capped`` is the capped silver of the candidate months.
+    """
     spine = month_spine(spark, start, max_attempts)
     months = [r.source_month for r in spine.collect()]
     candidates = trips.where(F.col("source_month").isin(months))
     inputs = candidates.groupBy("source_month").agg(F.count(F.lit(1)).alias("input_rows"))
-    silver = silver_capped(candidates, cap).groupBy("source_month").agg(F.count(F.lit(1)).alias("silver_rows"))
+    silver = capped.groupBy("source_month").agg(F.count(F.lit(1)).alias("silver_rows"))
     delivered = parquet_months(deliveries.where(F.col("source_month").isin(months)))
     joined = (
         spine.join(delivered, "source_month", "left")
@@ -105,7 +114,31 @@ def backfill_months(
     when fewer than ``months_wanted`` months were published.
     """
     parse_month(start)
-    status = materialize(attempt_status(month_health(spark, trips, deliveries, start, max_attempts, cap), months_wanted))
+    months = [r.source_month for r in month_spine(spark, start, max_attempts).collect()]
+    # Capped silver of the candidate months feeds both the health check and
+    # the publish. The cap bounds it to max_attempts * cap rows, so it is
+    # kept rather than computed twice.
+    capped = silver_capped(trips.where(F.col("source_month").isin(months)), cap)
+    if cap is not None:
+        capped = capped.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        health = month_health(spark, trips, deliveries, start, max_attempts, capped)
+        status = materialize(attempt_status(health, months_wanted))
+        return _publish(spark, trips, capped, status, lake, months_wanted, max_attempts)
+    finally:
+        capped.unpersist()
+
+
+def _publish(
+    spark: SparkSession,
+    trips: DataFrame,
+    capped: DataFrame,
+    status: DataFrame,
+    lake: Lake,
+    months_wanted: int,
+    max_attempts: int,
+) -> DataFrame:
+    """Write bronze, silver and gold for the chosen months, verify gold, record the status."""
     rows = status.collect()
     attempted = [r.source_month for r in rows if r.input_rows > 0]
     published = [r.source_month for r in rows if r.published]
@@ -113,9 +146,8 @@ def backfill_months(
     bronze = trips.where(F.col("source_month").isin(attempted)).select(*schema.BRONZE_NAMES)
     write_partitioned(tables.scan_parquet(spread(bronze)), lake.path("bronze", "taxi_trips"))
 
-    chosen = trips.where(F.col("source_month").isin(published))
     silver_path = lake.path("silver", "capped")
-    write_partitioned(spread(silver_capped(chosen, cap)), silver_path)
+    write_partitioned(spread(capped.where(F.col("source_month").isin(published))), silver_path)
     silver = read_table_or_empty(spark, silver_path, schema.BRONZE_SCHEMA).where(F.col("source_month").isin(published))
     gold_path = lake.path("gold", "daily_revenue")
     gold = daily_revenue(silver, by=("source_month",)).select("pickup_date", "total_trips", "total_revenue", "source_month")
