@@ -1,4 +1,5 @@
--- Each ISO week's total against the previous week present, repeated on every day of the week.
+-- Each ISO week's total against the previous week present, repeated on every day of the week;
+-- weeks exist for dated rows only, so the NULL-date row gets NULL in both columns.
 WITH series AS (
     SELECT pickup_date,
            MAX(total_trips) AS total_trips, MAX(total_passengers) AS total_passengers,
@@ -13,6 +14,7 @@ WITH series AS (
     FROM weeks
 )
 SELECT s.pickup_date,
-       SUM(s.total_revenue) OVER (PARTITION BY isoyear(s.pickup_date), week(s.pickup_date)) AS weekly_revenue,
+       CASE WHEN s.pickup_date IS NOT NULL
+            THEN SUM(s.total_revenue) OVER (PARTITION BY isoyear(s.pickup_date), week(s.pickup_date)) END AS weekly_revenue,
        growth.g AS week_over_week_growth
 FROM series s LEFT JOIN growth ON isoyear(s.pickup_date) = growth.y AND week(s.pickup_date) = growth.w

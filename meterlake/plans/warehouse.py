@@ -138,8 +138,11 @@ def run_weekly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_week_over_week_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ISO week's total against the previous week present, on every day of the week."""
     df = S.with_week_over_week_growth(_series(spark, data_dir))
-    return df.withColumn("weekly_revenue", S.weekly_revenue()).select(
-        "pickup_date", "weekly_revenue", "week_over_week_growth"
+    dated = F.col("pickup_date").isNotNull()
+    return df.select(
+        "pickup_date",
+        F.when(dated, S.weekly_revenue()).alias("weekly_revenue"),
+        F.when(dated, F.col("week_over_week_growth")).alias("week_over_week_growth"),
     )
 
 
