@@ -1,4 +1,4 @@
-"""Plain-SQL statements of what some jobs return, used to test them.
+"""Plain-SQL statements of what jobs return, used to test them.
 
 Each statement sits in a ``.sql`` file beside the job's module, named for the
 query it states, and runs in DuckDB over the lake's tables registered as
