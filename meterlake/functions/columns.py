@@ -90,12 +90,6 @@ def parse_timestamp_lenient(text: str | Column) -> Column:
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast(T.TimestampNTZType()))
 
 
-def timestamp_text_invalid(text: str | Column) -> Column:
-    """True when present text is not a valid ``yyyy-MM-dd HH:mm:ss`` time."""
-    t = col(text)
-    return t.isNotNull() & parse_timestamp_lenient(t).isNull()
-
-
 def parse_timestamp_strict(text: str | Column) -> Column:
     """Like :func:`parse_timestamp_lenient`, but bad text raises instead of becoming NULL."""
     t = col(text)

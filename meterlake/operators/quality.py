@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import DataTestError, MissingInputError
-from meterlake.functions.columns import nan_to_null
+from meterlake.functions.columns import month_label, nan_to_null
 from meterlake.functions.months import month_range, month_spine
 from meterlake.operators.clean import incomplete
 
@@ -317,7 +317,7 @@ def trip_quality_by_month(trips: DataFrame) -> DataFrame:
         "zero_duration": both & (dropoff == pickup),
         "bad_distance": distance.isNull() | F.isnan(distance) | (distance <= 0),
         "bad_fare": fare.isNull() | F.isnan(fare) | (fare <= 0),
-        "stray_pickup": pickup.isNotNull() & (F.date_format(pickup, "yyyy-MM") != F.col("source_month")),
+        "stray_pickup": pickup.isNotNull() & (month_label(pickup) != F.col("source_month")),
         "unknown_zone": zone.isNull() | zone.isin(UNKNOWN_ZONES),
         "odd_flag": flag.isNotNull() & ~flag.isin(FLAGS),
     }

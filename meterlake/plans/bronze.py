@@ -46,12 +46,6 @@ def csv_bronze_rows_from(typed: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(trips: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Every Parquet trip row and every CSV line that types, with lineage columns."""
-    parquet_rows = tables.scan_parquet(spread(trips))
-    return parquet_rows.unionByName(csv_bronze_rows(lines, deliveries).select(*schema.BRONZE_NAMES))
-
-
 def land_bronze(
     trips: DataFrame, lines: DataFrame, deliveries: DataFrame, zones: DataFrame, lake: Lake
 ) -> dict[str, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import schema
+from meterlake.functions.columns import month_label
 from meterlake.operators import series as S
 from meterlake.operators.aggregate import daily_revenue, daily_trip_metrics, row_count, zone_daily_metrics
 from meterlake.operators.clean import dedup_rows, filter_valid_trips
@@ -95,7 +96,7 @@ def stray_pickup_dates(raw_trips: DataFrame) -> DataFrame:
     pickup = F.col("tpep_pickup_datetime")
     return (
         raw_trips.where(pickup.isNotNull())
-        .withColumn("pickup_month", F.date_format(pickup, "yyyy-MM"))
+        .withColumn("pickup_month", month_label(pickup))
         .where(F.col("pickup_month") != F.col("source_month"))
         .groupBy("source_month", "pickup_month")
         .agg(

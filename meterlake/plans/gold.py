@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake import schema
-from meterlake.errors import EmptyOutputError, MissingInputError
+from meterlake.errors import EmptyOutputError
 from meterlake.functions.months import parse_month
 from meterlake.operators.aggregate import daily_trip_metrics, lean_daily_revenue
 from meterlake.operators.clean import drop_missing_required
@@ -132,8 +132,3 @@ def month_gold(trips: DataFrame, month: str) -> DataFrame:
     parse_month(month)
     rows = trips.where(F.col("source_month") == F.lit(month))
     return daily_trip_metrics(rows).select(*schema.DAILY_NAMES)
-
-
-def require_rows(df: DataFrame, what: str) -> None:
-    if df.isEmpty():
-        raise MissingInputError(f"{what} has no rows")

@@ -239,3 +239,45 @@ def test_gzip_files_type_like_landed_lines(spark, sf0001, scratch):
     want = csv_lines.scan_csv_typed(lines)
     assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert rejected.count() == csv_lines.rejected_lines(lines).count()
+
+
+def test_wrappers_fail_the_run(spark, sf001):
+    from meterlake.errors import DataTestError, MissingInputError
+    from meterlake.plans import trips as trip_jobs
+
+    report = quality.check_non_empty(
+        spark, tables.trips(spark, sf001), tables.read_table(spark, sf001, "file_deliveries"), "2020-10", 12
+    )
+    quality.assert_non_empty(report, ["2020-10", "2021-03"])
+    with pytest.raises(MissingInputError):
+        quality.assert_non_empty(report, ["2020-12"])
+    results = trip_jobs.run_model_tests(spark, sf001)
+    # The warehouse table has dates without a value, so the not-null tests fail the run.
+    with pytest.raises(DataTestError):
+        quality.assert_model_tests(results)
+    assert results.count() == 12
+
+
+def test_time_parsers(spark):
+    from meterlake.functions.columns import parse_timestamp_lenient, parse_timestamp_strict
+
+    df = spark.createDataFrame([("2021-01-02 03:04:05",), ("2021-02-30 00:00:00",), ("junk",), (None,)], "t string")
+    got = [r.v for r in df.select(parse_timestamp_lenient("t").alias("v")).collect()]
+    assert got == [dt.datetime(2021, 1, 2, 3, 4, 5), None, None, None]
+    ok = df.where(F.col("t").isNull() | F.col("t").startswith("2021-01"))
+    assert [r.v for r in ok.select(parse_timestamp_strict("t").alias("v")).collect()] == [dt.datetime(2021, 1, 2, 3, 4, 5), None]
+    with pytest.raises(Exception):
+        df.select(parse_timestamp_strict("t")).collect()
+
+
+def test_inferred_csv_and_views_by_name(spark, scratch):
+    from meterlake.plans import warehouse
+
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w") as out:
+        out.write("VendorID,fare_amount\n1,2.5\nNA,3.0\n")
+    inferred = csv_lines.read_csv_inferred(spark, path)
+    assert dict(inferred.dtypes) == {"VendorID": "string", "fare_amount": "double"}
+    daily_rows = spark.createDataFrame([(dt.date(2021, 1, 1), 1, 1, 1.0, 1.0, 1.0)], schema.DAILY_SCHEMA)
+    warehouse.staging_view(daily_rows, "stg_test_view")
+    assert tables.scan_table(spark, "stg_test_view").count() == 1
