@@ -111,26 +111,30 @@ def cap_rows_per_month(
     )
     files = materialize(files)
     crossing = files.where(F.col("_rows") > F.col("_room")).select(month, file, "_cut")
-    below = (
-        df.join(sized_broadcast(crossing), [month, file], "inner")
-        .where(F.col(row) < F.col("_cut"))
-        .groupBy(month, file)
-        .agg(F.count(F.lit(1)).alias("_below"))
-    )
-    files = materialize(
-        files.join(below, [month, file], "left").withColumn(
-            "_exact", F.coalesce(F.col("_below"), F.lit(0)) == F.col("_room")
+    if crossing.isEmpty():
+        files = files.withColumn("_exact", F.lit(True))
+    else:
+        below = (
+            df.join(sized_broadcast(crossing), [month, file], "inner")
+            .where(F.col(row) < F.col("_cut"))
+            .groupBy(month, file)
+            .agg(F.count(F.lit(1)).alias("_below"))
+        )
+        files = materialize(
+            files.join(below, [month, file], "left").withColumn(
+                "_exact", F.coalesce(F.col("_below"), F.lit(0)) == F.col("_room")
+            )
         )
-    )
-    joined = df.join(sized_broadcast(files), [month, file], "inner")
     whole = F.col("_rows") <= F.col("_room")
-    cut = F.col("_exact") & (F.col(row) < F.col("_cut"))
-    simple = joined.where(whole | cut)
+    joined = df.join(sized_broadcast(files), [month, file], "inner")
+    simple = joined.where(whole | (F.col("_exact") & (F.col(row) < F.col("_cut")))).select(*df.columns)
+    if files.where(~whole & ~F.col("_exact")).isEmpty():
+        return simple
     ranked = joined.where(~whole & ~F.col("_exact"))
     ranked = ranked.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(month, file).orderBy(row)) - 1
     ).where(F.col("_rank") < F.col("_room"))
-    return simple.select(*df.columns).unionByName(ranked.select(*df.columns))
+    return simple.unionByName(ranked.select(*df.columns))
 
 
 def head_rows(df: DataFrame, n: int) -> DataFrame:

@@ -206,16 +206,19 @@ def trip_fingerprint() -> Column:
     return F.xxhash64(mask, *values)
 
 
-def approx_distinct_trips_by_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per month: exact row count and a HyperLogLog++ estimate of distinct trips.
-
-    Each row enters the sketch as its :func:`trip_fingerprint`. The sketch is
-    a fixed-size partial aggregate (about 16 KB per month at ``rsd=0.01``), so
-    no month is gathered in one place.
+def approx_distinct_trips_by_month(trips: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per month: exact row count and a HyperLogLog estimate of distinct trips.
+
+    Each row enters a DataSketches HLL sketch as its
+    :func:`trip_fingerprint`. With ``lg_config_k=16`` the relative standard
+    error is about 0.4% and a sketch holds at most 64 KB, whatever the
+    month's size. The sketch is a partial aggregate, so no month is gathered
+    in one place, and sketches of different runs can be merged.
     """
+    sketch = F.hll_sketch_agg(trip_fingerprint(), lg_config_k)
     return trips.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(trip_fingerprint(), rsd).cast(T.DoubleType()).alias("distinct_trips_estimate"),
+        F.hll_sketch_estimate(sketch).cast(T.DoubleType()).alias("distinct_trips_estimate"),
     )
 
 
