@@ -33,11 +33,3 @@ class BackfillShortfallError(MeterlakeError):
     def __init__(self, message: str, status=None):
         super().__init__(message)
         self.status = status
-
-
-class MonthFailedError(MeterlakeError):
-    """A month could not be processed; ``report`` lists the failing months."""
-
-    def __init__(self, message: str, report=None):
-        super().__init__(message)
-        self.report = report

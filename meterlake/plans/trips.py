@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.columns import trip_duration_min
 from meterlake.operators import clean, quality
-from meterlake.plans.warehouse import warehouse_daily
+from meterlake.plans.warehouse import daily_series, kpi_mart, metrics_mart, warehouse_daily
 from meterlake.sources import tables
 from meterlake.sources.lake import Lake, read_parquet, write_parquet
 
@@ -125,8 +125,6 @@ def run_approx_fare_quantiles_by_month(spark: SparkSession, data_dir: str) -> Da
 
 def run_model_tests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Declared tests of the warehouse source, staging view and both marts."""
-    from meterlake.plans.warehouse import daily_series, kpi_mart, metrics_mart
-
     source = warehouse_daily(spark, data_dir)
     staging = daily_series(source)
     models = {
