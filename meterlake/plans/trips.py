@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.functions.columns import trip_duration_min
+from meterlake.functions.columns import pickup_date, trip_duration_min
+from meterlake.functions.months import month_spine, parse_month
 from meterlake.operators import clean, quality
 from meterlake.plans.warehouse import daily_series, kpi_mart, metrics_mart, warehouse_daily
 from meterlake.sources import tables
@@ -141,3 +143,20 @@ def run_model_tests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def run_trip_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each kind of dirt in the raw trips, per source month."""
     return quality.trip_quality_by_month(tables.trips(spark, data_dir))
+
+
+def run_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar date of every trip's pickup, keyed by file and row (NULL without a pickup)."""
+    return tables.trips(spark, data_dir).select("source_file", "file_row", pickup_date().alias("pickup_date"))
+
+
+def run_month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month from the first to the last Parquet delivery, numbered from 1, gaps included."""
+    delivered = quality.parquet_months(tables.read_table(spark, data_dir, "file_deliveries"))
+    first = delivered.agg(F.min("source_month")).first()[0]
+    last = delivered.agg(F.max("source_month")).first()[0]
+    if first is None:
+        return month_spine(spark, "2000-01", 0)
+    fy, fm = parse_month(first)
+    ly, lm = parse_month(last)
+    return month_spine(spark, first, (ly - fy) * 12 + (lm - fm) + 1)
