@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.columns import pickup_date, trip_duration_min
 from meterlake.functions.months import month_spine, parse_month
 from meterlake.operators import clean, quality
+from meterlake.operators.layout import spread
 from meterlake.plans.warehouse import daily_series, kpi_mart, metrics_mart, warehouse_daily
 from meterlake.sources import tables
 from meterlake.sources.lake import Lake, read_parquet, write_parquet
@@ -75,7 +76,7 @@ def run_retype_column(
     spark: SparkSession, data_dir: str, column: str = "store_and_fwd_flag", lake_root: str | None = None
 ) -> DataFrame:
     """Rewrite the trip table with one column stored as text, and read it back."""
-    retyped = clean.retype_column(tables.trips(spark, data_dir), column)
+    retyped = clean.retype_column(spread(tables.trips(spark, data_dir)), column)
     target = Lake.fresh(spark, "retyped", lake_root).path("taxi_trips")
     write_parquet(retyped, target)
     return read_parquet(spark, target)
