@@ -95,7 +95,8 @@ def cap_rows_per_month(
        room`` is exact when exactly ``room`` rows lie below it, which holds
        for gap-free positions and is verified by one count over that file.
     3. Only a crossing file that fails the check (gaps or repeated positions)
-       is ranked with a window, and only its own rows enter that window.
+       is ranked, block by block (:func:`_first_rows_by_blocks`), so no task
+       ever holds a whole file or month.
     """
     if n is None:
         return df
@@ -130,11 +131,48 @@ def cap_rows_per_month(
     simple = joined.where(whole | (F.col("_exact") & (F.col(row) < F.col("_cut")))).select(*df.columns)
     if files.where(~whole & ~F.col("_exact")).isEmpty():
         return simple
-    ranked = joined.where(~whole & ~F.col("_exact"))
-    ranked = ranked.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(month, file).orderBy(row)) - 1
-    ).where(F.col("_rank") < F.col("_room"))
-    return simple.unionByName(ranked.select(*df.columns))
+    irregular = joined.where(~whole & ~F.col("_exact")).select(*df.columns, "_room")
+    return simple.unionByName(_first_rows_by_blocks(irregular, df.columns, month, file, row))
+
+
+# Positions per block when ranking rows of a file with irregular positions:
+# the bound on the rows one window partition sees.
+RANK_BLOCK = 1_000_000
+
+
+def _first_rows_by_blocks(rows: DataFrame, columns: list[str], month: str, file: str, row: str) -> DataFrame:
+    """The first ``_room`` rows of each file, for files whose positions have gaps or repeats.
+
+    Identical rows are collapsed first with their multiplicity (a partial
+    aggregate, so a large group of copies never meets in one task).
+    Positions are then cut into blocks of ``RANK_BLOCK``; a small per-block
+    count table gives each block's offset within its file, and rows are
+    ranked only within their block. A row whose copies straddle the cut is
+    emitted as many times as the cut leaves room for.
+    """
+    collapsed = rows.groupBy(*columns, "_room").agg(F.count(F.lit(1)).alias("_copies"))
+    collapsed = collapsed.withColumn("_block", F.floor(F.col(row) / F.lit(RANK_BLOCK)))
+    blocks = collapsed.groupBy(month, file, "_block").agg(F.sum("_copies").alias("_block_rows"))
+    earlier = Window.partitionBy(month, file).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = materialize(
+        blocks.withColumn("_block_offset", F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0))).drop(
+            "_block_rows"
+        )
+    )
+    placed = collapsed.join(sized_broadcast(blocks), [month, file, "_block"], "inner")
+    others = [c for c in columns if c not in (month, file, row)]
+    within = (
+        Window.partitionBy(month, file, "_block")
+        .orderBy(row, *others)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    placed = placed.withColumn(
+        "_before", F.col("_block_offset") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
+    )
+    kept = placed.where(F.col("_before") < F.col("_room")).withColumn(
+        "_take", F.least(F.col("_copies"), F.col("_room") - F.col("_before"))
+    )
+    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_take")))).select(*columns)
 
 
 def head_rows(df: DataFrame, n: int) -> DataFrame:

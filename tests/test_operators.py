@@ -281,3 +281,15 @@ def test_inferred_csv_and_views_by_name(spark, scratch):
     daily_rows = spark.createDataFrame([(dt.date(2021, 1, 1), 1, 1, 1.0, 1.0, 1.0)], schema.DAILY_SCHEMA)
     warehouse.staging_view(daily_rows, "stg_test_view")
     assert tables.scan_table(spark, "stg_test_view").count() == 1
+
+
+def test_cap_ranks_irregular_files_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(clean, "RANK_BLOCK", 3)
+    rows = []
+    # One file with gaps and repeated positions spread over several blocks of three positions.
+    for p in [0, 1, 1, 4, 5, 5, 5, 9, 10, 14, 14, 20]:
+        rows.append(fx.trip(1, "2021-01-03 10:00:00", None, 1, 1.0, 5.0, 6.0, file="a.parquet", row=p))
+    rows += [fx.trip(1, "2021-01-04 10:00:00", None, 1, 1.0, 5.0, 6.0, file="b.parquet", row=p) for p in (0, 2, 3)]
+    df = spark.createDataFrame(rows, schema.BRONZE_SCHEMA)
+    for n in range(0, 17):
+        assert _keys(clean.cap_rows_per_month(df, n)) == _keys(_first_n_brute_force(df, n)), n
