@@ -293,3 +293,18 @@ def test_cap_ranks_irregular_files_across_blocks(spark, monkeypatch):
     df = spark.createDataFrame(rows, schema.BRONZE_SCHEMA)
     for n in range(0, 17):
         assert _keys(clean.cap_rows_per_month(df, n)) == _keys(_first_n_brute_force(df, n)), n
+
+
+def test_plain_csv_lines_are_numbered_across_splits(spark, scratch):
+    path = os.path.join(scratch, "big.csv")
+    with open(path, "w") as out:
+        out.write("\n".join(f"{i},x" for i in range(1, 5001)) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = csv_lines.read_csv_text(spark, path)
+        assert lines.rdd.getNumPartitions() > 1
+        got = [(r.line_number, r.line) for r in lines.orderBy("line_number").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i, f"{i},x") for i in range(1, 5001)]
