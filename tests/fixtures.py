@@ -45,7 +45,7 @@ def trip(vendor, pickup, dropoff, passengers, distance, fare, total, month="2021
     return tuple(values[n] for n in schema.BRONZE_NAMES)
 
 
-# The dirty month of trips: one source month, in file order.
+# The dirty month of trips, made up for the tests: one source month, in file order.
 DIRTY = [
     (1, "2021-01-01 08:00:00", "2021-01-01 08:10:30", 1, 2.0, 10.0, 12.0),  # clean
     (1, "2021-01-01 08:00:00", "2021-01-01 08:10:30", 1, 2.0, 10.0, 12.0),  # duplicate

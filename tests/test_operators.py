@@ -115,6 +115,7 @@ def test_fare_quantiles_rank_within_one_percent(spark, sf001):
 def test_csv_line_rules(spark):
     header = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount,congestion_surcharge"
     good = '1.0,2020-07-01 10:00:00,2020-07-01 10:10:00,1,1.5,1,"N",10,20,1,7.0,0.5,0.5,0,0,0.3,9.3,2.5'
+    # Made up for the test: one good line and deliberately broken variants of it.
     lines = [
         header,
         good,
