@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.errors import DataTestError, MissingInputError
 from meterlake.functions.columns import month_label, nan_to_null
-from meterlake.functions.months import month_range, month_spine
+from meterlake.functions.months import add_months, month_range, month_spine
 from meterlake.operators.clean import incomplete
 
 WARN_AFTER_DAYS = 3650
@@ -86,7 +86,7 @@ def check_non_empty(
 ) -> DataFrame:
     """For ``count`` months from ``start``: row count and missing / empty / ok status."""
     spine = month_spine(spark, start, count)
-    months = [r.source_month for r in spine.collect()]
+    months = [add_months(start, i) for i in range(count)]
     counts = month_row_counts(trips, months)
     delivered = parquet_months(deliveries.where(F.col("source_month").isin(months)))
     joined = spine.join(counts, "source_month", "left").join(delivered, "source_month", "left")

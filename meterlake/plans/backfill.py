@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import BackfillShortfallError, EmptyOutputError
-from meterlake.functions.months import month_spine, parse_month
+from meterlake.functions.months import add_months, month_spine, parse_month
 from meterlake.operators.aggregate import daily_revenue
 from meterlake.operators.layout import spread
 from meterlake.operators.quality import parquet_months
@@ -57,7 +57,7 @@ def month_health(
     ``capped`` is the capped silver of the candidate months.
     """
     spine = month_spine(spark, start, max_attempts)
-    months = [r.source_month for r in spine.collect()]
+    months = [add_months(start, i) for i in range(max_attempts)]
     candidates = trips.where(F.col("source_month").isin(months))
     inputs = candidates.groupBy("source_month").agg(F.count(F.lit(1)).alias("input_rows"))
     silver = capped.groupBy("source_month").agg(F.count(F.lit(1)).alias("silver_rows"))
@@ -114,7 +114,7 @@ def backfill_months(
     when fewer than ``months_wanted`` months were published.
     """
     parse_month(start)
-    months = [r.source_month for r in month_spine(spark, start, max_attempts).collect()]
+    months = [add_months(start, i) for i in range(max_attempts)]
     # Capped silver of the candidate months feeds both the health check and
     # the publish. The cap bounds it to max_attempts * cap rows, so it is
     # kept rather than computed twice.
