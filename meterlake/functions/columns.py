@@ -6,6 +6,8 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,22 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal (or column) for comparing with wall-clock columns.
+
+    A Python ``datetime`` given to ``F.lit`` becomes a zoned timestamp and
+    shifts with the session time zone; going through its text keeps the wall
+    clock exactly.
+    """
+    if isinstance(value, Column):
+        return value.cast(T.TimestampNTZType())
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = f"{value.isoformat()} 00:00:00"
+    return F.lit(str(value)).cast(T.TimestampNTZType())
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN means missing in trip data: turn it into NULL so aggregates skip it."""
     return F.nanvl(col(c), F.lit(None).cast(T.DoubleType()))

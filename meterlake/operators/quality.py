@@ -6,7 +6,6 @@ of rows; only those rows ever reach the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import DataTestError, MissingInputError
-from meterlake.functions.columns import month_label, nan_to_null
+from meterlake.functions.columns import month_label, nan_to_null, wall_clock
 from meterlake.functions.months import add_months, month_range, month_spine
 from meterlake.operators.clean import incomplete
 
@@ -40,17 +39,9 @@ def check_unique(df: DataFrame, key: str = "pickup_date") -> DataFrame:
     )
 
 
-def _as_of(as_of) -> Column:
-    if isinstance(as_of, Column):
-        return as_of.cast(T.TimestampNTZType())
-    if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
-        as_of = dt.datetime.combine(as_of, dt.time())
-    return F.lit(as_of).cast(T.TimestampNTZType())
-
-
 def freshness_columns(newest: Column, as_of) -> list[Column]:
     """``age_days`` (whole days, rounded down) and ``status`` of a newest timestamp."""
-    micros = F.timestamp_diff("MICROSECOND", newest, _as_of(as_of))
+    micros = F.timestamp_diff("MICROSECOND", newest, wall_clock(as_of))
     age_days = F.floor(micros / F.lit(_DAY_MICROS)).cast(T.LongType())
     status = (
         F.when(newest.isNull(), "error")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import MissingInputError
+from meterlake.functions.columns import wall_clock
 from meterlake.operators.aggregate import daily_trip_metrics
 from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source
 from meterlake.plans.gold import load_staging, month_gold
@@ -58,7 +59,7 @@ def warehouse_sync(trips: DataFrame, target: DataFrame, month: str, lake: Lake)
 def changed_months(deliveries: DataFrame, since) -> tuple[list[str], dt.datetime | None]:
     """Source months with a Parquet delivery after ``since``, and the latest such delivery."""
     rows = (
-        deliveries.where((F.col("file_format") == "parquet") & (F.col("delivered_at") > F.lit(since)))
+        deliveries.where((F.col("file_format") == "parquet") & (F.col("delivered_at") > wall_clock(since)))
         .groupBy("source_month")
         .agg(F.max("delivered_at").alias("latest"))
         .collect()

@@ -309,3 +309,29 @@ def test_plain_csv_lines_are_numbered_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(i, f"{i},x") for i in range(1, 5001)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from meterlake.plans import silver, trips as trip_jobs, warehouse
+
+    jobs = [
+        warehouse.run_weekly_kpis,
+        warehouse.run_iso_year_week,
+        warehouse.run_day_of_week,
+        trip_jobs.run_trip_duration_min,
+        trip_jobs.run_month_spine,
+        trip_jobs.run_check_freshness,
+        daily.run_stray_pickup_dates,
+        silver.run_parse_timestamp_lenient,
+        warehouse.run_kpi_scorecard,
+        warehouse.run_revenue_trend,
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            results[tz] = [sorted(map(tuple, job(spark, sf0001).collect()), key=repr) for job in jobs]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results["UTC"] == results["America/New_York"]
