@@ -335,3 +335,38 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         finally:
             spark.conf.set("spark.sql.session.timeZone", zone)
     assert results["UTC"] == results["America/New_York"]
+
+
+def test_single_partition_exchanges_only_move_aggregated_rows(spark, sf001):
+    from meterlake.operators.quality import check_not_null, month_health_profile
+
+    trips = tables.trips(spark, sf001)
+    deliveries = tables.read_table(spark, sf001, "file_deliveries")
+    plans = [
+        daily.daily_rolling_revenue(trips),
+        daily.trips_to_metrics_mart(trips),
+        daily.zone_metrics_mart(trips),
+        check_not_null(trips),
+        month_health_profile(spark, trips, deliveries),
+    ]
+    seen = 0
+    for df in plans:
+        for node in _plan_nodes(df._jdf.queryExecution().executedPlan()):
+            if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+                if node.outputPartitioning().getClass().getSimpleName().startswith("SinglePartition"):
+                    seen += 1
+                    child = node.child()
+                    while child.getClass().getSimpleName() in ("ProjectExec", "FilterExec", "SortExec", "WindowExec"):
+                        child = child.child()
+                    assert "Aggregate" in child.getClass().getSimpleName(), child.getClass().getSimpleName()
+    assert seen >= 4
+
+
+def _plan_nodes(node):
+    """Every node of a physical plan, looking through adaptive wrappers."""
+    if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        node = node.initialPlan()
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _plan_nodes(children.apply(i))
