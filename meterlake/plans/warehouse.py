@@ -256,3 +256,33 @@ def run_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rolling_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days far from their trailing four-week revenue baseline."""
     return rolling_revenue_anomalies(_series(spark, data_dir))
+
+
+def monthly_kpis(series: DataFrame) -> DataFrame:
+    """The scorecard per calendar month of the dated series: sums and ratios of sums.
+
+    Sums of trips, passengers and revenue are 0 for a month whose values are
+    all NULL; the ratios divide the month's sums and are NULL on a zero
+    divisor, never averages of daily ratios.
+    """
+    months = (
+        series.where(F.col("pickup_date").isNotNull())
+        .groupBy(F.date_format("pickup_date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+            F.coalesce(F.sum("total_trips"), F.lit(0)).cast(T.LongType()).alias("total_trips"),
+            F.coalesce(F.sum("total_passengers"), F.lit(0)).cast(T.LongType()).alias("total_passengers"),
+        )
+    )
+    return months.withColumns(
+        {
+            "revenue_per_trip": F.try_divide(F.col("total_revenue"), F.col("total_trips").cast("double")),
+            "revenue_per_passenger": F.try_divide(F.col("total_revenue"), F.col("total_passengers").cast("double")),
+        }
+    )
+
+
+def run_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, trips, passengers and unit ratios per calendar month of the warehouse series."""
+    return monthly_kpis(_series(spark, data_dir))
