@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake import schema
 from meterlake.functions.columns import nan_as_null_trip_columns
 from meterlake.sources.lake import Lake
-from meterlake.streaming.source import trip_stream
+from meterlake.streaming.source import FILES_PER_BATCH, trip_stream
 
 
 def bronze_stream(trips: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def start_land_bronze(
     source: str,
     bronze: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the landing query; with ``available_now`` it stops once current files are landed."""

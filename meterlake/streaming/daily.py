@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake import schema
 from meterlake.functions.columns import PICKUP, nan_to_null, pickup_date
 from meterlake.sources.lake import Lake, read_current, write_version
-from meterlake.streaming.source import trip_stream
+from meterlake.streaming.source import FILES_PER_BATCH, trip_stream
 
 
 def daily_state(trips: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def start_daily_metrics(
     source: str,
     result_table: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query; each batch publishes the full daily table as a new version."""

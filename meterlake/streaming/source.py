@@ -10,6 +10,11 @@ from meterlake import schema
 from meterlake.sources.lake import filesystem
 
 
+# Files one micro-batch reads at most. A backlog is drained in several
+# committed batches, so a failure redoes at most one batch of files.
+FILES_PER_BATCH = 1000
+
+
 def trip_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Trip rows from the Parquet files at ``path`` as they arrive.
 
