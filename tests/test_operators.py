@@ -370,3 +370,17 @@ def _plan_nodes(node):
     children = node.children()
     for i in range(children.size()):
         yield from _plan_nodes(children.apply(i))
+
+
+def test_broadcast_only_below_the_bound_and_spread_only_narrow_inputs(spark):
+    from meterlake.operators.layout import sized_broadcast, spread
+
+    small = spark.range(5)
+    assert sized_broadcast(small, max_rows=5) is not small
+    big = spark.range(10)
+    assert sized_broadcast(big, max_rows=5) is big
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores + 1)
+    assert spread(wide) is wide
