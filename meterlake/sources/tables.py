@@ -45,6 +45,25 @@ def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
     )
 
 
+def read_trip_files(spark: SparkSession, paths: list[str], columns=None) -> DataFrame:
+    """Delivered Parquet trip files whose column types may drift from file to file.
+
+    One scan cannot read files that disagree on a column's type, so each
+    file (or folder of files written alike, such as one month) is read with
+    its own footer schema, cast to the canonical types by name, and the reads
+    are unioned by name. A column a file lacks comes back NULL. Meant for the
+    files of a delivery batch, not for thousands of paths at once.
+    """
+    columns = columns or schema.TRIP_COLUMNS + schema.LINEAGE_COLUMNS
+    if not paths:
+        return spark.createDataFrame([], schema.struct(columns))
+    frames = [conform(spark.read.parquet(p), columns) for p in paths]
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame)
+    return merged
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with lineage, exactly as delivered (NaN kept)."""
     return read_table(spark, data_dir, "taxi_trips")

@@ -384,3 +384,19 @@ def test_broadcast_only_below_the_bound_and_spread_only_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(100).repartition(cores + 1)
     assert spread(wide) is wide
+
+
+def test_trip_files_with_drifting_types_read_as_one_table(spark, scratch):
+    from pyspark.sql import types as T
+
+    first = os.path.join(scratch, "m1.parquet")
+    second = os.path.join(scratch, "m2.parquet")
+    spark.createDataFrame([(1, 2, 1.5)], "VendorID long, passenger_count long, trip_distance double").write.parquet(first)
+    # The next month's file stores passenger_count as a double and has no trip_distance.
+    spark.createDataFrame([(2, 3.0)], "VendorID long, passenger_count double").write.parquet(second)
+    merged = tables.read_trip_files(spark, [first, second])
+    assert dict(merged.dtypes)["passenger_count"] == "bigint"
+    assert merged.schema == schema.BRONZE_SCHEMA
+    got = sorted((r.VendorID, r.passenger_count, r.trip_distance) for r in merged.collect())
+    assert got == [(1, 2, 1.5), (2, 3, None)]
+    assert isinstance(merged.schema["tpep_pickup_datetime"].dataType, T.TimestampNTZType)
