@@ -22,7 +22,7 @@ from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source
 from meterlake.plans.gold import load_staging, month_gold
 from meterlake.plans.warehouse import warehouse_daily
 from meterlake.sources import tables
-from meterlake.sources.lake import Lake, read_current, write_version
+from meterlake.sources.lake import Lake, current_version, read_current, write_version
 
 KEY = "pickup_date"
 DEFAULT_MONTH = "2021-03"
@@ -36,6 +36,14 @@ STATE_SCHEMA = schema.struct(
 )
 
 
+def final_table(lake: Lake, initial: DataFrame) -> DataFrame:
+    """The lake's current warehouse table, or ``initial`` before the first publish."""
+    table = lake.path("warehouse", "daily_metrics_final")
+    if current_version(lake.spark, table) is None:
+        return initial.select(*schema.DAILY_NAMES)
+    return read_current(lake.spark, table, schema.DAILY_SCHEMA)
+
+
 def sync_month(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Merge staging into the target by date, then delete target dates absent from staging.
 

@@ -57,3 +57,15 @@ def test_nothing_changed_returns_the_table(spark, sf0001):
     target = warehouse_daily(spark, sf0001)
     out = sync.incremental_daily_refresh(tables.trips(spark, sf0001), log, target, dt.datetime(2030, 1, 1), lake)
     assert _rows(out) == _rows(target)
+
+
+def test_refresh_from_its_own_output_changes_nothing(spark, sf0001):
+    lake = Lake.fresh(spark, "test-refresh")
+    trips = tables.trips(spark, sf0001)
+    log = tables.read_table(spark, sf0001, "file_deliveries")
+    given = warehouse_daily(spark, sf0001)
+    since = dt.datetime(2021, 6, 1)
+    first = _rows(sync.incremental_daily_refresh(trips, log, sync.final_table(lake, given), since, lake))
+    second = _rows(sync.incremental_daily_refresh(trips, log, sync.final_table(lake, given), since, lake))
+    assert first == second
+    assert current_version(spark, lake.path("warehouse", "daily_metrics_final")) == 1
