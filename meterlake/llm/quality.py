@@ -22,8 +22,7 @@ TRAINING_ROWS = 20_000
 SHARDS = 4
 #: The share of a feature among a document's n-grams is multiplied by this.
 SCALE = 16.0
-KNOWN_WORDS = 1 << 19
-WORDS_AT_ONCE = 1 << 20
+KNOWN_WORDS = 1 << 17
 
 
 class _WordHashes(dict):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 #: A tokenizer whose tokens never cross white space, as this module needs.
 DEFAULT_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 600_000
 ID_BYTES = 4
 #: What the last token of a word ends with, and how special tokens begin.
 WORD_END = "</w>"
