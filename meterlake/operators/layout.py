@@ -1,36 +1,29 @@
-"""Data layout helpers: size-checked broadcasts and spreading small inputs over all cores."""
+"""Size-checked broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A side of at most this many rows is shipped to every executor. Lookup
-# tables of the lake (zones, delivered files, file statistics, CSV headers)
-# stay far below it; above it the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
+# A side of at most this many bytes is shipped to every executor. That holds
+# the per-file tables (months, CSV headers, row counts) of over a million
+# delivered files; above it the join is a shuffle join, whose skewed
+# partitions adaptive execution splits.
+BROADCAST_BYTES = 512 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows. Callers pass small,
-    bounded relations (a lookup table or a per-file aggregate); anything
-    larger is left to Spark's shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def row_bytes(schema: T.StructType) -> int:
+    """Generous size of a row: 64 bytes for a text, 256 for a nested value, 8 for any other."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    return sum(64 if isinstance(f.dataType, T.StringType) else 256 if isinstance(f.dataType, nested) else 8 for f in schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its rows take at most ``max_bytes``.
 
-    A small or unsplittable input (one Parquet row group, one gzip file) is
-    read by a single task; per-row work that is expensive, such as typing
-    text lines, then runs on one core. Large inputs already arrive in many
-    partitions and pass through unchanged, with no shuffle.
+    The count stops one row above the bound. Callers pass lookup tables and
+    per-file aggregates; anything larger is left to Spark's shuffle join.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    most = max_bytes // row_bytes(df.schema)
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

@@ -199,14 +199,16 @@ def weekly_kpis(series: DataFrame) -> DataFrame:
 
 
 def trailing_revenue_scores(series: DataFrame, days: int = 28, by: tuple[str, ...] = ()) -> DataFrame:
-    """Each dated row's revenue against the mean and sample deviation of the previous ``days`` rows.
+    """Each dated row's revenue against the mean and sample deviation of the previous ``days`` days.
+
+    Days without a row count as days but add nothing to the baseline.
 
     The current row is not part of its own baseline, so a spike cannot hide
     itself; the trailing window follows trends that a whole-series z-score
     would flag as anomalies.
     """
     dated = series.where(F.col(DATE).isNotNull())
-    trailing = Window.partitionBy(*by).orderBy(DATE).rowsBetween(-days, -1)
+    trailing = Window.partitionBy(*by).orderBy(F.unix_date(DATE)).rangeBetween(-days, -1)
     scored = dated.select(
         *by,
         DATE,

@@ -26,7 +26,6 @@ from meterlake import schema
 from meterlake.errors import BackfillShortfallError, EmptyOutputError
 from meterlake.functions.months import add_months, month_spine, parse_month
 from meterlake.operators.aggregate import daily_revenue
-from meterlake.operators.layout import spread
 from meterlake.operators.quality import parquet_months
 from meterlake.plans.silver import silver_capped
 from meterlake.sources import tables
@@ -144,10 +143,10 @@ def _publish(
     published = [r.source_month for r in rows if r.published]
 
     bronze = trips.where(F.col("source_month").isin(attempted)).select(*schema.BRONZE_NAMES)
-    write_partitioned(tables.scan_parquet(spread(bronze)), lake.path("bronze", "taxi_trips"))
+    write_partitioned(tables.scan_parquet(bronze), lake.path("bronze", "taxi_trips"))
 
     silver_path = lake.path("silver", "capped")
-    write_partitioned(spread(capped.where(F.col("source_month").isin(published))), silver_path)
+    write_partitioned(capped.where(F.col("source_month").isin(published)), silver_path)
     silver = read_table_or_empty(spark, silver_path, schema.BRONZE_SCHEMA).where(F.col("source_month").isin(published))
     gold_path = lake.path("gold", "daily_revenue")
     gold = daily_revenue(silver, by=("source_month",)).select("pickup_date", "total_trips", "total_revenue", "source_month")

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.months import parse_month
 from meterlake.operators.clean import dedup_keep_first
-from meterlake.operators.layout import spread
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
 
@@ -60,7 +59,7 @@ def land_bronze(
     typed = csv_lines.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = csv_lines.with_month(csv_lines.accepted(typed), deliveries)
-        rows = tables.scan_parquet(spread(trips)).unionByName(csv_bronze_rows_from(accepted))
+        rows = tables.scan_parquet(trips).unionByName(csv_bronze_rows_from(accepted))
         write_partitioned(rows, paths["trips"])
         rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries)
         write_partitioned(rejected.select(*REJECTED_SCHEMA.fieldNames()), paths["rejected"])
@@ -104,7 +103,7 @@ def run_publish_month(spark: SparkSession, data_dir: str, month: str = "2021-03"
     """Land the trips by month, republish one month de-duplicated, return the table."""
     trips = tables.trips(spark, data_dir)
     table = Lake.fresh(spark, "lake", lake_root).path("bronze", "taxi_trips")
-    write_partitioned(spread(trips.select(*schema.BRONZE_NAMES)), table)
+    write_partitioned(trips.select(*schema.BRONZE_NAMES), table)
     # The new content is computed from the delivered trips, never from the
     # table being replaced: overwriting a partition that the same job reads
     # would destroy its own input.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.columns import trip_duration_min
 from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows, filter_valid_trips
-from meterlake.operators.layout import sized_broadcast, spread
+from meterlake.operators.layout import sized_broadcast
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
 from meterlake.workspace import materialize
@@ -74,6 +74,11 @@ def silver_clean_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cleaning_audit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows and columns before and after cleaning for each CSV month."""
     rows, status = silver_clean(lines, deliveries)
+    # A month whose files hold nothing but headers has no typed line.
+    months = csv_lines.with_month(lines.select("file_name").distinct(), deliveries).select("source_month").distinct()
+    known = status.withColumnRenamed("source_month", "_month")
+    status = months.join(known, F.col("source_month").eqNullSafe(F.col("_month")), "left").drop("_month")
+    status = status.fillna(0, ["rows_before", "rejected_lines"]).fillna(False, ["failed"])
     return audit_from_status(status, rows).drop("first_rejected")
 
 
@@ -119,10 +124,13 @@ def silver_capped(trips: DataFrame, n: int | None = 500_000) -> DataFrame:
 def publish_silver_capped(
     trips: DataFrame, path: str, n: int | None = 500_000, months: list[str] | None = None
 ) -> DataFrame:
-    """Write capped silver for the months that keep rows; return the per-month status."""
-    write_partitioned(spread(silver_capped(trips, n)), path)
-    written = read_table_or_empty(trips.sparkSession, path, CAPPED_SCHEMA)
-    return materialize(capped_month_status(trips, written, months))
+    """Write capped silver for the months that keep rows; return the per-month status.
+
+    The status counts the rows of this run, not what earlier runs left in the table.
+    """
+    capped = silver_capped(trips, n)
+    write_partitioned(capped, path)
+    return materialize(capped_month_status(trips, capped, months))
 
 
 # Jobs over a folder of tables ------------------------------------------------
@@ -136,9 +144,15 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "file_deliveries")
 
 
-def run_scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV trip lines typed by header name; lines that do not fit are left out."""
-    return csv_lines.scan_csv_typed(_lines(spark, data_dir))
+def run_scan_csv_typed(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """CSV trip lines typed by header name.
+
+    Lines that do not fit are written to ``rejected_csv_lines`` with their file,
+    line number and reason.
+    """
+    lines = _lines(spark, data_dir)
+    write_parquet(csv_lines.rejected_lines(lines), Lake.fresh(spark, "csv", lake_root).path("rejected_csv_lines"))
+    return csv_lines.scan_csv_typed(lines)
 
 
 def run_parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +160,13 @@ def run_parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame
     return csv_lines.parse_timestamps_lenient(_lines(spark, data_dir))
 
 
-def run_parse_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup and drop-off times of CSV lines of months whose times all parse."""
-    parsed, _ = csv_lines.parse_timestamps_strict(_lines(spark, data_dir), _deliveries(spark, data_dir))
+def run_parse_timestamp_strict(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Pickup and drop-off times of CSV lines of months whose times all parse.
+
+    The failing months are written to ``failing_months`` with their first offending text.
+    """
+    parsed, report = csv_lines.parse_timestamps_strict(_lines(spark, data_dir), _deliveries(spark, data_dir))
+    write_parquet(report, Lake.fresh(spark, "csv", lake_root).path("failing_months"))
     return parsed
 
 

@@ -1,4 +1,4 @@
--- Days more than 3 trailing sample deviations from the mean of their previous 28 rows (at least 7 revenues).
+-- Days more than 3 trailing sample deviations from the mean of their previous 28 days (at least 7 revenues).
 WITH series AS (
     SELECT pickup_date,
            MAX(total_trips) AS total_trips, MAX(total_passengers) AS total_passengers,
@@ -11,7 +11,7 @@ WITH series AS (
            AVG(total_revenue) OVER w AS trailing_mean,
            STDDEV_SAMP(total_revenue) OVER w AS trailing_sd
     FROM series WHERE pickup_date IS NOT NULL
-    WINDOW w AS (ORDER BY pickup_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+    WINDOW w AS (ORDER BY pickup_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 ), z AS (
     SELECT *, (total_revenue - trailing_mean) / NULLIF(trailing_sd, 0) AS rolling_z_score FROM scored
 )

@@ -60,10 +60,14 @@ def start_daily_metrics(
     files_per_batch: int | None = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query; each batch publishes the full daily table as a new version."""
+    """Start the query; each batch publishes the full daily table as the next version.
+
+    A batch that runs again after a failure publishes the same rows once more,
+    and a stream with a new checkpoint goes on from the versions there are.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(daily_from_state(batch), result_table, version=batch_id)
+        write_version(daily_from_state(batch), result_table)
 
     state = daily_state(trip_stream(spark, source, files_per_batch))
     writer = (

@@ -372,18 +372,56 @@ def _plan_nodes(node):
         yield from _plan_nodes(children.apply(i))
 
 
-def test_broadcast_only_below_the_bound_and_spread_only_narrow_inputs(spark):
-    from meterlake.operators.layout import sized_broadcast, spread
-
-    small = spark.range(5)
-    assert sized_broadcast(small, max_rows=5) is not small
-    big = spark.range(10)
-    assert sized_broadcast(big, max_rows=5) is big
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 1)
-    assert spread(wide) is wide
+def test_broadcast_only_below_the_bound(spark):
+    from meterlake.operators.layout import sized_broadcast
+
+    small, big = spark.range(5), spark.range(6)
+    assert sized_broadcast(small, max_bytes=40) is not small
+    assert sized_broadcast(big, max_bytes=40) is big
+
+
+def test_csv_files_with_odd_headers(spark):
+    from meterlake.plans.silver import cleaning_audit
+    from meterlake.sources import csv_lines as csv
+
+    # Made-up lines: a header without one column, a file without a header, and a header alone.
+    short = [n for n in schema.TRIP_NAMES if n != "congestion_surcharge"]
+    values = {"VendorID": "1", "tpep_pickup_datetime": "2020-07-01 08:00:00", "tpep_dropoff_datetime": "2020-07-01 08:10:00"}
+    line = ",".join(values.get(n, "2") for n in short)
+    rows = [("a", 1, ",".join(short)), ("a", 2, line), ("b", 2, line), ("c", 1, ",".join(schema.TRIP_NAMES))]
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+    (good,) = csv.scan_csv_typed(lines).collect()
+    assert good.file_name == "a" and good.fare_amount == 2.0 and good.congestion_surcharge is None
+    assert [(r.file_name, r.reason) for r in csv.rejected_lines(lines).collect()] == [("b", "the file has no header")]
+    log = fx.deliveries(spark, [("a", "2020-07", "csv.gz"), ("b", "2020-08", "csv.gz"), ("c", "2020-09", "csv.gz")])
+    audit = {r.source_month: (r.rows_before, r.rows_after, r.failed) for r in cleaning_audit(lines, log).collect()}
+    assert audit == {"2020-07": (1, 1, False), "2020-08": (1, None, True), "2020-09": (0, 0, False)}
+
+
+def test_anomaly_baseline_is_days_not_rows(spark):
+    import datetime as dt
+
+    from meterlake.operators.series import trailing_revenue_scores
+
+    days = [dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 29), dt.date(2021, 1, 30)]
+    table = spark.createDataFrame([(d, 1.0) for d in days], "pickup_date date, total_revenue double")
+    got = {r.pickup_date.day: r.baseline_days for r in trailing_revenue_scores(table).collect()}
+    assert got == {1: 0, 2: 1, 29: 2, 30: 2}
+
+
+def test_reports_are_written_beside_the_results(spark, sf0001, scratch):
+    import glob
+
+    from meterlake.plans import ingest, silver
+
+    silver.run_scan_csv_typed(spark, sf0001, scratch)
+    silver.run_parse_timestamp_strict(spark, sf0001, scratch)
+    ingest.run_ingest_csv_to_jdbc(spark, sf0001, scratch)
+    rejected = glob.glob(f"{scratch}/**/rejected_csv_lines", recursive=True)
+    (failing,) = glob.glob(f"{scratch}/**/failing_months", recursive=True)
+    assert len(rejected) == 2 and all("reason" in spark.read.parquet(p).columns for p in rejected)
+    assert "first_failure" in spark.read.parquet(failing).columns
+
 
 
 def test_trip_files_with_drifting_types_read_as_one_table(spark, scratch):
