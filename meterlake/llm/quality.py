@@ -22,6 +22,7 @@ TRAINING_ROWS = 20_000
 SHARDS = 4
 #: The share of a feature among a document's n-grams is multiplied by this.
 SCALE = 16.0
+SAME_WORD = 1
 KNOWN_WORDS = 1 << 17
 
 
@@ -39,10 +40,15 @@ _hashes = _WordHashes()
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
-    """Bucket of every word and every pair of neighbouring words; empty without words."""
+    """Bucket of every word and every pair of neighbouring words; empty without words.
+
+    A word followed by itself is one and the same pair whatever the word, so
+    that stuttering texts are known by it.
+    """
     words = WORDS.findall(text or "")
     ids = np.fromiter(map(_hashes.__getitem__, words), np.uint32, len(words))
     pairs = ids[:-1] * np.uint32(2654435761) ^ ids[1:] * np.uint32(40503)
+    pairs[ids[:-1] == ids[1:]] = SAME_WORD
     mixed = np.concatenate([ids, pairs])
     return (mixed ^ mixed >> np.uint32(15)) % np.uint32(BUCKETS - 1)
 
