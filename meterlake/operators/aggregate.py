@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake import schema
-from meterlake.functions.columns import PICKUP, nan_to_null, pickup_date
+from meterlake.functions.columns import DROPOFF, PICKUP, nan_to_null, pickup_date
+from meterlake.operators.clean import dedup_rows
 from meterlake.operators.layout import sized_broadcast
 
 def _revenue() -> Column:
@@ -99,3 +100,36 @@ def zone_daily_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "total_revenue",
         "avg_fare_amount",
     )
+
+
+def borough_daily_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date and borough of the pickup zone.
+
+    Trips whose zone is missing, unknown or without a borough form one group
+    per date, with a NULL borough. A zone that the lookup repeats counts once.
+    """
+    boroughs = zones.groupBy(F.col("LocationID").alias("PULocationID")).agg(F.max("Borough").alias("Borough"))
+    by_zone = daily_revenue(trips, by=("PULocationID",))
+    return by_zone.join(sized_broadcast(boroughs), "PULocationID", "left").groupBy("pickup_date", "Borough").agg(
+        F.sum("total_trips").alias("total_trips"), F.sum("total_revenue").alias("total_revenue")
+    )
+
+
+def zone_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Departures from and arrivals at each zone per clock hour, over distinct trips.
+
+    Each end of a trip counts by itself if its zone and time are known.
+    """
+
+    def end(zone: str, time: str, leaves: int) -> Column:
+        t = F.col(time)
+        hour = t.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(t))
+        return F.struct(F.col(zone).alias("LocationID"), hour.alias("hour"), F.lit(leaves).alias("leaves"))
+
+    ends = F.explode(F.array(end("PULocationID", PICKUP, 1), end("DOLocationID", DROPOFF, 0))).alias("end")
+    counted = dedup_rows(trips).select(ends).select("end.*").where("LocationID IS NOT NULL AND hour IS NOT NULL")
+    return counted.groupBy("LocationID", "hour").agg(
+        F.sum("leaves").alias("departures"),
+        F.sum(1 - F.col("leaves")).alias("arrivals"),
+        F.sum(1 - 2 * F.col("leaves")).alias("net_arrivals"),
+    )

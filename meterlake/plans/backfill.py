@@ -176,7 +176,7 @@ def run_backfill_months(
     lake_root: str | None = None,
 ) -> DataFrame:
     """Backfill from ``start`` until ``months_wanted`` months publish; return the status read back."""
-    lake = Lake.fresh(spark, "lake", lake_root)
+    lake = Lake.open(spark, "lake", lake_root)
     backfill_months(
         spark,
         tables.trips(spark, data_dir),

@@ -17,7 +17,15 @@ from meterlake import schema
 from meterlake.functions.months import parse_month
 from meterlake.operators.clean import dedup_keep_first
 from meterlake.sources import csv_lines, tables
-from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
+from meterlake.sources.lake import (
+    Lake,
+    current_version,
+    read_current,
+    read_table_or_empty,
+    write_parquet,
+    write_partitioned,
+    write_version,
+)
 
 REJECTED_SCHEMA = schema.struct(
     [
@@ -48,7 +56,11 @@ def csv_bronze_rows_from(typed: DataFrame) -> DataFrame:
 def land_bronze(
     trips: DataFrame, lines: DataFrame, deliveries: DataFrame, zones: DataFrame, lake: Lake
 ) -> dict[str, str]:
-    """Write bronze trips, quarantined CSV lines and the zone lookup; return their paths."""
+    """Write bronze trips, quarantined CSV lines and the zone lookup; return their paths.
+
+    The quarantine is a versioned table. Landing a month again replaces its
+    quarantined lines too, even if none is left.
+    """
     paths = {
         "trips": lake.path("bronze", "taxi_trips"),
         "rejected": lake.path("bronze", "rejected_csv_lines"),
@@ -61,8 +73,12 @@ def land_bronze(
         accepted = csv_lines.with_month(csv_lines.accepted(typed), deliveries)
         rows = tables.scan_parquet(trips).unionByName(csv_bronze_rows_from(accepted))
         write_partitioned(rows, paths["trips"])
-        rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries)
-        write_partitioned(rejected.select(*REJECTED_SCHEMA.fieldNames()), paths["rejected"])
+        rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries).select(*REJECTED_SCHEMA.fieldNames())
+        if current_version(lake.spark, paths["rejected"]) is not None:
+            landed = csv_lines.with_month(lines.select("file_name").distinct(), deliveries).select("source_month").distinct()
+            earlier = read_current(lake.spark, paths["rejected"], REJECTED_SCHEMA)
+            rejected = rejected.unionByName(earlier.join(F.broadcast(landed), "source_month", "left_anti"))
+        write_version(rejected, paths["rejected"])
     finally:
         typed.unpersist()
     write_parquet(tables.conform(zones, schema.ZONE_COLUMNS), paths["zones"])
@@ -88,7 +104,7 @@ def publish_month(table: str, trips: DataFrame, month: str) -> DataFrame:
 
 def run_land_bronze(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land all deliveries into bronze and return the bronze trip table read back."""
-    lake = Lake.fresh(spark, "lake", lake_root)
+    lake = Lake.open(spark, "lake", lake_root)
     paths = land_bronze(
         tables.trips(spark, data_dir),
         tables.read_table(spark, data_dir, "trip_csv_lines"),
@@ -102,7 +118,7 @@ def run_land_bronze(spark: SparkSession, data_dir: str, lake_root: str | None =
 def run_publish_month(spark: SparkSession, data_dir: str, month: str = "2021-03", lake_root: str | None = None) -> DataFrame:
     """Land the trips by month, republish one month de-duplicated, return the table."""
     trips = tables.trips(spark, data_dir)
-    table = Lake.fresh(spark, "lake", lake_root).path("bronze", "taxi_trips")
+    table = Lake.open(spark, "lake", lake_root).path("bronze", "taxi_trips")
     write_partitioned(trips.select(*schema.BRONZE_NAMES), table)
     # The new content is computed from the delivered trips, never from the
     # table being replaced: overwriting a partition that the same job reads

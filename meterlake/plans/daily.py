@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from meterlake import schema
 from meterlake.functions.columns import month_label
 from meterlake.operators import series as S
-from meterlake.operators.aggregate import daily_revenue, daily_trip_metrics, row_count, zone_daily_metrics
+from meterlake.operators.aggregate import (
+    borough_daily_metrics,
+    daily_revenue,
+    daily_trip_metrics,
+    row_count,
+    zone_daily_metrics,
+    zone_hourly_balance,
+)
 from meterlake.operators.clean import dedup_rows, filter_valid_trips
-from meterlake.sources.lake import Lake
-from meterlake.sources.tables import read_table, trips
-from meterlake.plans.warehouse import materialize_table
+from meterlake.operators.fares import expected_fares
+from meterlake.sources import csv_lines
+from meterlake.sources.lake import Lake, read_current, write_parquet, write_partitioned, write_version
+from meterlake.sources.tables import read_table, scan_parquet, trips
 
 
 def daily_rolling_revenue(raw_trips: DataFrame) -> DataFrame:
@@ -87,8 +95,10 @@ def trips_to_metrics_mart(raw_trips: DataFrame) -> DataFrame:
 
 def run_trips_to_metrics_mart(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Roll up raw trips, build the mart, write it as a table and read it back."""
-    lake = Lake.fresh(spark, "marts", lake_root)
-    return materialize_table(trips_to_metrics_mart(trips(spark, data_dir)), lake.path("fct_daily_trip_metrics"))
+    lake = Lake.open(spark, "marts", lake_root)
+    table = lake.path("marts", "trip_metrics")
+    write_version(trips_to_metrics_mart(trips(spark, data_dir)), table)
+    return read_current(spark, table)
 
 
 def stray_pickup_dates(raw_trips: DataFrame) -> DataFrame:
@@ -110,3 +120,63 @@ def stray_pickup_dates(raw_trips: DataFrame) -> DataFrame:
 def run_stray_pickup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of rows delivered under a month other than their pickup's."""
     return stray_pickup_dates(trips(spark, data_dir))
+
+
+def run_borough_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue per pickup borough."""
+    return borough_daily_metrics(trips(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
+
+
+def run_zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis that leave and reach each zone in every hour."""
+    return zone_hourly_balance(trips(spark, data_dir))
+
+
+def run_expected_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of the newest month beside what earlier trips like them cost."""
+    return expected_fares(trips(spark, data_dir))
+
+
+KEY_METRICS = [
+    "pickup_date",
+    "total_revenue",
+    "total_trips",
+    "total_passengers",
+    "revenue_per_trip",
+    "revenue_per_passenger",
+    "revenue_diff_day",
+    "rolling_avg_7d_revenue",
+    "week_over_week_growth",
+]
+
+
+def deliveries_to_key_metrics(raw_trips: DataFrame, lines: DataFrame, lake: Lake) -> DataFrame:
+    """The dashboard's key metrics from both delivery formats, each layer stored on the way.
+
+    Bronze holds all raw trips, silver each distinct trip once if it has a
+    pickup and a positive distance and fare, gold the daily metrics. CSV lines
+    that fail typing are quarantined with their reason. Distinct trips are
+    found across files, so a trip delivered twice counts once.
+    """
+    spark = raw_trips.sparkSession
+    bronze, silver, gold = (lake.path("key_metrics", layer) for layer in ("bronze", "silver", "gold"))
+    csv = csv_lines.scan_csv_typed(lines).select(
+        *schema.TRIP_NAMES,
+        F.regexp_extract("file_name", r"\d{4}-\d{2}", 0).alias("source_month"),
+        F.col("file_name").alias("source_file"),
+        (F.col("line_number") - 2).alias("file_row"),
+    )
+    write_partitioned(scan_parquet(raw_trips).unionByName(csv), bronze)
+    write_parquet(csv_lines.rejected_lines(lines), lake.path("key_metrics", "rejected_csv_lines"))
+    landed = spark.read.schema(schema.BRONZE_SCHEMA).parquet(bronze)
+    write_parquet(dedup_rows(filter_valid_trips(landed.where("tpep_pickup_datetime IS NOT NULL"))), silver)
+    daily = S.with_week_over_week_growth(S.with_unit_ratios(daily_trip_metrics(spark.read.parquet(silver))))
+    windows = {"revenue_diff_day": S.revenue_diff_day(), "rolling_avg_7d_revenue": S.rolling_avg()}
+    write_version(daily.withColumns(windows).select(*KEY_METRICS), gold)
+    return read_current(spark, gold)
+
+
+def run_deliveries_to_key_metrics(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land both formats, clean, roll up and derive the key metrics in one run."""
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    return deliveries_to_key_metrics(trips(spark, data_dir), lines, Lake.open(spark, "lake", lake_root))

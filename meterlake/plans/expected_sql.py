@@ -18,7 +18,9 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """A statement; ``{scan_csv_typed}`` in it stands for the statement of the typed CSV lines."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return text.replace("{scan_csv_typed}", load("scan_csv_typed")) if "{scan_csv_typed}" in text else text
 
 
 def all_statements() -> dict[str, str]:

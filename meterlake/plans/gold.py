@@ -93,20 +93,20 @@ def verify_published(expected: DataFrame, published: DataFrame) -> DataFrame:
 
 def run_gold_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, lake_root: str | None = None) -> DataFrame:
     """Publish gold for one source month and return it read back."""
-    path = Lake.fresh(spark, "gold", lake_root).path("daily_trip_metrics")
+    path = Lake.open(spark, "gold", lake_root).path("gold", "daily_trip_metrics")
     return publish_gold_month(tables.trips(spark, data_dir), month, path)
 
 
 def run_gold_all_months(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish full gold for every source month and return it read back."""
-    path = Lake.fresh(spark, "gold", lake_root).path("daily_trip_metrics")
+    path = Lake.open(spark, "gold", lake_root).path("gold", "daily_trip_metrics")
     write_partitioned(gold_all_months(tables.trips(spark, data_dir)), path)
     return read_table_or_empty(spark, path, GOLD_SCHEMA).select("source_month", *schema.DAILY_NAMES)
 
 
 def run_gold_lean(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish lean gold for every source month and return it read back."""
-    path = Lake.fresh(spark, "gold", lake_root).path("daily_revenue")
+    path = Lake.open(spark, "gold", lake_root).path("gold", "lean_daily_revenue")
     write_partitioned(gold_lean(tables.trips(spark, data_dir)).orderBy("source_month", "pickup_date"), path)
     return read_table_or_empty(spark, path, LEAN_SCHEMA).select(
         "source_month", "pickup_date", "total_trips", "total_revenue"
@@ -115,7 +115,7 @@ def run_gold_lean(spark: SparkSession, data_dir: str, lake_root: str | None = No
 
 def run_verify_published(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish lean gold, read it back and compare row counts per month."""
-    path = Lake.fresh(spark, "gold", lake_root).path("daily_revenue")
+    path = Lake.open(spark, "gold", lake_root).path("gold", "lean_daily_revenue")
     expected = materialize(gold_lean(tables.trips(spark, data_dir)))
     write_partitioned(expected.orderBy("source_month", "pickup_date"), path)
     return verify_published(expected, read_table_or_empty(spark, path, LEAN_SCHEMA))

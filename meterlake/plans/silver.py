@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.functions.columns import trip_duration_min
+from meterlake.functions.months import month_range
 from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows, filter_valid_trips
 from meterlake.operators.layout import sized_broadcast
+from meterlake.operators.quality import parquet_months
 from meterlake.sources import csv_lines, tables
 from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
 from meterlake.workspace import materialize
@@ -97,15 +99,13 @@ def publish_silver_clean(spark: SparkSession, lines: DataFrame, deliveries: Data
     return status
 
 
-def capped_month_status(trips: DataFrame, capped_complete: DataFrame, months: list[str] | None = None) -> DataFrame:
-    """Per month: input rows, rows left after cap and drop, and a failure reason."""
-    spark = trips.sparkSession
+def capped_month_status(trips: DataFrame, capped_complete: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Per month of the trips or of ``expected``: input rows, rows left after cap and drop, and a failure reason."""
     inputs = trips.groupBy("source_month").agg(F.count(F.lit(1)).alias("input_rows"))
     kept = capped_complete.groupBy("source_month").agg(F.count(F.lit(1)).alias("silver_rows"))
     status = inputs.join(kept, "source_month", "full_outer")
-    if months is not None:
-        wanted = spark.createDataFrame([(m,) for m in months], "source_month string")
-        status = wanted.join(status, "source_month", "left")
+    if expected is not None:
+        status = expected.select("source_month").join(status, "source_month", "full_outer")
     input_rows = F.coalesce(F.col("input_rows"), F.lit(0)).cast(T.LongType())
     silver_rows = F.coalesce(F.col("silver_rows"), F.lit(0)).cast(T.LongType())
     reason = F.when(input_rows == 0, "empty input").when(silver_rows == 0, "empty silver")
@@ -122,7 +122,7 @@ def silver_capped(trips: DataFrame, n: int | None = 500_000) -> DataFrame:
 
 
 def publish_silver_capped(
-    trips: DataFrame, path: str, n: int | None = 500_000, months: list[str] | None = None
+    trips: DataFrame, path: str, n: int | None = 500_000, expected: DataFrame | None = None
 ) -> DataFrame:
     """Write capped silver for the months that keep rows; return the per-month status.
 
@@ -130,7 +130,7 @@ def publish_silver_capped(
     """
     capped = silver_capped(trips, n)
     write_partitioned(capped, path)
-    return materialize(capped_month_status(trips, capped, months))
+    return materialize(capped_month_status(trips, capped, expected))
 
 
 # Jobs over a folder of tables ------------------------------------------------
@@ -151,7 +151,7 @@ def run_scan_csv_typed(spark: SparkSession, data_dir: str, lake_root: str | None
     line number and reason.
     """
     lines = _lines(spark, data_dir)
-    write_parquet(csv_lines.rejected_lines(lines), Lake.fresh(spark, "csv", lake_root).path("rejected_csv_lines"))
+    write_parquet(csv_lines.rejected_lines(lines), Lake.open(spark, "csv", lake_root).path("csv", "rejected_csv_lines"))
     return csv_lines.scan_csv_typed(lines)
 
 
@@ -166,7 +166,7 @@ def run_parse_timestamp_strict(spark: SparkSession, data_dir: str, lake_root: st
     The failing months are written to ``failing_months`` with their first offending text.
     """
     parsed, report = csv_lines.parse_timestamps_strict(_lines(spark, data_dir), _deliveries(spark, data_dir))
-    write_parquet(report, Lake.fresh(spark, "csv", lake_root).path("failing_months"))
+    write_parquet(report, Lake.open(spark, "csv", lake_root).path("csv", "failing_months"))
     return parsed
 
 
@@ -191,11 +191,11 @@ def run_silver_clean(spark: SparkSession, data_dir: str, lake_root: str | None =
     The cleaning report (rows and columns before and after, failed months and
     their first offending line) is written beside the silver table.
     """
-    lake = Lake.fresh(spark, "silver", lake_root)
-    path = lake.path("silver_clean")
+    lake = Lake.open(spark, "silver", lake_root)
+    path = lake.path("silver", "clean")
     status = publish_silver_clean(spark, _lines(spark, data_dir), _deliveries(spark, data_dir), path)
     silver = read_table_or_empty(spark, path, SILVER_CLEAN_SCHEMA)
-    write_parquet(audit_from_status(status, silver), lake.path("silver_clean_report"))
+    write_parquet(audit_from_status(status, silver), lake.path("silver", "clean_report"))
     return silver.select(*SILVER_CLEAN_COLUMNS)
 
 
@@ -205,9 +205,16 @@ def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_silver_capped(spark: SparkSession, data_dir: str, n: int = 500_000, lake_root: str | None = None) -> DataFrame:
-    """Publish capped silver of the Parquet months and return it read back."""
-    lake = Lake.fresh(spark, "silver", lake_root)
-    path = lake.path("silver_capped")
-    status = publish_silver_capped(tables.trips(spark, data_dir), path, n)
-    write_parquet(status, lake.path("silver_capped_report"))
-    return read_table_or_empty(spark, path, CAPPED_SCHEMA).select(*schema.BRONZE_NAMES)
+    """Publish capped silver of the Parquet months and return the good months read back.
+
+    The report names every month from the first to the last delivery, with a
+    reason where it has no row or keeps none.
+    """
+    lake = Lake.open(spark, "silver", lake_root)
+    path = lake.path("silver", "capped")
+    expected = month_range(spark, parquet_months(_deliveries(spark, data_dir)))
+    status = publish_silver_capped(tables.trips(spark, data_dir), path, n, expected)
+    write_parquet(status, lake.path("silver", "capped_report"))
+    good = status.where("reason IS NULL").select("source_month")
+    silver = read_table_or_empty(spark, path, CAPPED_SCHEMA).join(F.broadcast(good), "source_month", "left_semi")
+    return silver.select(*schema.BRONZE_NAMES)

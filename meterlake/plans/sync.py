@@ -16,13 +16,15 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import MissingInputError
-from meterlake.functions.columns import wall_clock
+from meterlake.functions.columns import month_label, pickup_date, wall_clock
 from meterlake.operators.aggregate import daily_trip_metrics
-from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source
+from meterlake.operators.layout import sized_broadcast
+from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source, merge_upsert
 from meterlake.plans.gold import load_staging, month_gold
 from meterlake.plans.warehouse import warehouse_daily
 from meterlake.sources import tables
-from meterlake.sources.lake import Lake, current_version, read_current, write_version
+from meterlake.sources.lake import Lake, current_version, read_current, write_partitioned, write_version
+from meterlake.workspace import materialize
 
 KEY = "pickup_date"
 DEFAULT_MONTH = "2021-03"
@@ -102,8 +104,40 @@ def incremental_daily_refresh(
 
 
 def next_since(spark: SparkSession, lake: Lake):
-    """The ``since`` to use for the next refresh, from the latest recorded state."""
-    return read_current(spark, lake.path("warehouse", "refresh_state"), STATE_SCHEMA).first()["next_since"]
+    """The ``since`` to use for the next refresh, from the latest recorded state; None before the first."""
+    state = lake.path("warehouse", "refresh_state")
+    if current_version(spark, state) is None:
+        return None
+    return read_current(spark, state, STATE_SCHEMA).first()["next_since"]
+
+
+def refresh_by_deliveries(trips: DataFrame, deliveries: DataFrame, initial: DataFrame, lake: Lake) -> DataFrame:
+    """Process all new Parquet deliveries, one run per calendar month of arrival, and return the warehouse table.
+
+    A run lands its files (a file sent again replaces its earlier rows) and
+    recomputes every pickup date that they hold from all rows landed so far, so
+    late trips correct earlier days. Each run starts from the table and the
+    progress that the last one stored; without new deliveries nothing changes.
+    ``last_run`` is the month of the last run that touched the row's date.
+    """
+    spark = trips.sparkSession
+    landed, table, progress = (lake.path("refresh", name) for name in ("taxi_trips", "daily_metrics_final", "progress"))
+    if current_version(spark, table) is None:
+        write_version(initial.select(*schema.DAILY_NAMES, F.lit(None).cast("string").alias("last_run")), table)
+    arrived = deliveries.where("file_format = 'parquet'").withColumn("run", month_label("delivered_at"))
+    if current_version(spark, progress) is not None:
+        done = read_current(spark, progress).first()["done_until"]
+        arrived = arrived.where(F.col("delivered_at") > wall_clock(done))
+    for run in arrived.groupBy("run").agg(F.max("delivered_at").alias("done_until")).orderBy("run").collect():
+        files = arrived.where(F.col("run") == run.run).select(F.col("file_name").alias("source_file")).distinct()
+        rows = tables.scan_parquet(trips.join(sized_broadcast(files), "source_file", "left_semi"))
+        write_partitioned(rows, landed, "source_month", "source_file")
+        dated = spark.read.schema(schema.BRONZE_SCHEMA).parquet(landed).withColumn(KEY, pickup_date())
+        days = materialize(dated.join(sized_broadcast(files), "source_file", "left_semi").select(KEY).distinct())
+        fresh = daily_trip_metrics(dated.join(sized_broadcast(days), KEY, "left_semi")).withColumn("last_run", F.lit(run.run))
+        write_version(merge_upsert(read_current(spark, table), fresh, KEY, [*schema.DAILY_MEASURES, "last_run"]), table)
+        write_version(spark.createDataFrame([(run.done_until,)], "done_until timestamp_ntz"), progress)
+    return read_current(spark, table).select(*schema.DAILY_NAMES, "last_run")
 
 
 # Jobs over a folder of tables ------------------------------------------------
@@ -132,19 +166,33 @@ def run_warehouse_sync(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, lake_root: str | None = None
 ) -> DataFrame:
     """Stage one month's gold, merge and delete into the warehouse table, publish it."""
-    lake = Lake.fresh(spark, "lake", lake_root)
-    return warehouse_sync(tables.trips(spark, data_dir), warehouse_daily(spark, data_dir), month, lake)
+    lake = Lake.open(spark, "lake", lake_root)
+    return warehouse_sync(tables.trips(spark, data_dir), final_table(lake, warehouse_daily(spark, data_dir)), month, lake)
 
 
 def run_incremental_daily_refresh(
-    spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, lake_root: str | None = None
+    spark: SparkSession, data_dir: str, since=None, lake_root: str | None = None
 ) -> DataFrame:
-    """Upsert the days of months delivered after ``since`` into the warehouse table."""
-    lake = Lake.fresh(spark, "lake", lake_root)
+    """Upsert the days of months delivered after ``since`` into the warehouse table.
+
+    Unless given, ``since`` is where the lake's last refresh ended.
+    """
+    lake = Lake.open(spark, "lake", lake_root)
+    since = since or next_since(spark, lake) or DEFAULT_SINCE
     return incremental_daily_refresh(
         tables.trips(spark, data_dir),
         tables.read_table(spark, data_dir, "file_deliveries"),
-        warehouse_daily(spark, data_dir),
+        final_table(lake, warehouse_daily(spark, data_dir)),
         since,
         lake,
     )
+
+
+def run_recurring_warehouse_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring the lake's warehouse table up to date with all deliveries, run by run."""
+    return refresh_by_deliveries(
+        tables.trips(spark, data_dir),
+        tables.read_table(spark, data_dir, "file_deliveries"),
+        warehouse_daily(spark, data_dir),
+        Lake.open(spark, "lake", lake_root),
+    )

@@ -76,7 +76,7 @@ def run_retype_column(
 ) -> DataFrame:
     """Rewrite the trip table with one column stored as text, and read it back."""
     retyped = clean.retype_column(tables.trips(spark, data_dir), column)
-    target = Lake.fresh(spark, "retyped", lake_root).path("taxi_trips")
+    target = Lake.open(spark, "retyped", lake_root).path("taxi_trips")
     write_parquet(retyped, target)
     return read_parquet(spark, target)
 

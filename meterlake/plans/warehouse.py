@@ -18,11 +18,14 @@ from pyspark.sql import types as T
 from meterlake import schema
 from meterlake.functions.columns import day_of_week, iso_week, iso_year
 from meterlake.operators import series as S
-from meterlake.operators.aggregate import dedup_by_key
-from meterlake.sources.lake import Lake, read_parquet, write_parquet
-from meterlake.sources.tables import conform, read_table
+from meterlake.operators.aggregate import daily_revenue, dedup_by_key
+from meterlake.sources.lake import Lake, store_named, write_parquet
+from meterlake.sources.tables import conform, read_table, scan_table
 
+DATE = "pickup_date"
 STAGING_VIEW = "stg_daily_trip_metrics"
+METRICS_MART = "fct_daily_trip_metrics"
+KPI_MART = "fct_daily_trip_kpis"
 
 
 def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +55,86 @@ def kpi_mart(series: DataFrame) -> DataFrame:
     return S.kpi_columns(series)
 
 
-def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a model in full as a Parquet table and return it read back."""
-    write_parquet(df, path)
-    return read_parquet(df.sparkSession, path)
+#: Declared tests of each model: column and test.
+DECLARED_TESTS = {
+    STAGING_VIEW: [(DATE, "not_null"), (DATE, "unique"), ("total_trips", "not_null"), ("total_passengers", "not_null")],
+    METRICS_MART: [(DATE, "not_null"), (DATE, "unique"), ("total_trips", "not_null"), ("total_passengers", "not_null")],
+    KPI_MART: [(DATE, "not_null"), (DATE, "unique")],
+}
+
+
+def build_report(spark: SparkSession, name: str) -> DataFrame:
+    """One row on a stored model: its rows and which of its declared tests fail.
+
+    The model is read by its name. ``not_null`` fails on any NULL, ``unique`` if
+    a value other than NULL occurs more than once.
+    """
+    fails = {
+        "not_null": lambda c: F.count_if(F.col(c).isNull()) > 0,
+        "unique": lambda c: F.count(c) > F.count_distinct(c),
+    }
+    tests = DECLARED_TESTS[name]
+    failed = F.array_compact(F.array(*(F.when(fails[test](c), f"{c} {test}") for c, test in tests)))
+    return scan_table(spark, name).agg(
+        F.lit(name).alias("model"),
+        F.lit("view" if name == STAGING_VIEW else "table").alias("stored_as"),
+        F.count("*").alias("row_count"),
+        F.lit(len(tests)).cast("long").alias("tests"),
+        F.array_sort(failed).alias("failed_tests"),
+    )
+
+
+def build_mart(daily: DataFrame, name: str, lake: Lake) -> DataFrame:
+    """Rebuild a mart in full under its name, test what was stored and return it read back.
+
+    The result of the tests is written to ``marts/reports``; a failed test stops nothing.
+    """
+    build = {METRICS_MART: metrics_mart, KPI_MART: kpi_mart}[name]
+    mart = store_named(build(staging_view(daily)), lake.path("marts", name), name)
+    write_parquet(build_report(daily.sparkSession, name), lake.path("marts", "reports", name))
+    return mart
+
+
+def build_marts(daily: DataFrame, lake: Lake) -> DataFrame:
+    """Build the staging view and both marts; one report row per model."""
+    spark = daily.sparkSession
+    staging_view(daily)
+    write_parquet(build_report(spark, STAGING_VIEW), lake.path("marts", "reports", STAGING_VIEW))
+    for name in (METRICS_MART, KPI_MART):
+        build_mart(daily, name, lake)
+    return spark.read.parquet(*(lake.path("marts", "reports", name) for name in DECLARED_TESTS))
+
+
+def reconcile(daily: DataFrame, trips: DataFrame) -> DataFrame:
+    """The warehouse's trips and revenue beside those of the raw trips, for every date of either.
+
+    ``status`` says which side lacks the date, or whether the figures are equal
+    (revenues within half a cent) or different.
+    """
+    warehouse = daily.groupBy(DATE).agg(
+        F.count("*").alias("warehouse_rows"),
+        F.max("total_trips").alias("warehouse_trips"),
+        F.max("total_revenue").alias("warehouse_revenue"),
+    )
+    lake = daily_revenue(trips).select(
+        DATE, F.col("total_trips").alias("lake_trips"), F.col("total_revenue").alias("lake_revenue")
+    )
+    same = (F.col("warehouse_trips") == F.col("lake_trips")) & (F.abs(F.col("warehouse_revenue") - F.col("lake_revenue")) < 0.005)
+    status = (
+        F.when(F.col("lake_trips").isNull(), "not in lake")
+        .when(F.col("warehouse_rows").isNull(), "not in warehouse")
+        .when(same, "equal")
+        .otherwise("different")
+    )
+    return warehouse.join(lake, DATE, "full_outer").select(
+        DATE,
+        F.coalesce("warehouse_rows", F.lit(0)).alias("warehouse_rows"),
+        "warehouse_trips",
+        "lake_trips",
+        "warehouse_revenue",
+        "lake_revenue",
+        status.alias("status"),
+    )
 
 
 # Jobs over a folder of tables ------------------------------------------------
@@ -147,17 +226,23 @@ def run_week_over_week_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics_mart(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Staging kept as a view, the metrics mart rebuilt in full as a table and read back."""
-    staged = staging_view(warehouse_daily(spark, data_dir))
-    lake = Lake.fresh(spark, "marts", lake_root)
-    return materialize_table(metrics_mart(staged), lake.path("fct_daily_trip_metrics"))
+    """Staging kept as a view, the metrics mart rebuilt in full as a named table, tested and read back."""
+    return build_mart(warehouse_daily(spark, data_dir), METRICS_MART, Lake.open(spark, "marts", lake_root))
 
 
 def run_kpi_mart(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The KPI table rebuilt in full as a table and read back."""
-    staged = staging_view(warehouse_daily(spark, data_dir))
-    lake = Lake.fresh(spark, "marts", lake_root)
-    return materialize_table(kpi_mart(staged), lake.path("fct_daily_trip_kpis"))
+    """The KPI mart rebuilt in full as a named table, tested and read back."""
+    return build_mart(warehouse_daily(spark, data_dir), KPI_MART, Lake.open(spark, "marts", lake_root))
+
+
+def run_build_tested_marts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Build staging view and marts, test each and report the build."""
+    return build_marts(warehouse_daily(spark, data_dir), Lake.open(spark, "marts", lake_root))
+
+
+def run_reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and wrong days of the warehouse table, judged by the raw trips."""
+    return reconcile(warehouse_daily(spark, data_dir), read_table(spark, data_dir, "taxi_trips"))
 
 
 # Dashboard tables ------------------------------------------------------------

@@ -28,9 +28,14 @@ class Lake:
         self.root = root.rstrip("/")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str, root: str | None = None) -> "Lake":
-        """A new, empty lake folder under ``root`` or the session's shared folder."""
-        return cls(spark, workspace.new_dir(spark, name, root))
+    def fresh(cls, spark: SparkSession, name: str) -> "Lake":
+        """A new, empty lake under the session's shared folder."""
+        return cls(spark, workspace.new_dir(spark, name))
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, root: str | None = None) -> "Lake":
+        """The lake at ``root``, with what earlier runs left there, or a fresh one."""
+        return cls(spark, root) if root else cls.fresh(spark, name)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -41,8 +46,8 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "source_month") -> None:
-    """Replace exactly the partitions that ``df`` has rows for; other partitions stay.
+def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace exactly the partitions (by ``source_month`` unless told) that ``df`` has rows for.
 
     An empty ``df`` writes nothing, so an earlier partition is never replaced
     by an empty one.
@@ -50,7 +55,7 @@ def write_partitioned(df: DataFrame, path: str, column: str = "source_month") ->
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*(columns or ["source_month"]))
         .parquet(path)
     )
 
@@ -123,9 +128,30 @@ def write_version(df: DataFrame, table: str, version: int | None = None) -> int:
     return version
 
 
-def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """Contents of the newest complete version of ``table``."""
+def current_path(spark: SparkSession, table: str) -> str:
+    """Folder of the newest complete version of ``table``."""
     versions = _versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"no complete version of {table}")
-    return read_parquet(spark, f"{table.rstrip('/')}/{versions[-1][1]}", schema)
+    return f"{table.rstrip('/')}/{versions[-1][1]}"
+
+
+def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """Contents of the newest complete version of ``table``."""
+    return read_parquet(spark, current_path(spark, table), schema)
+
+
+def store_named(df: DataFrame, table: str, name: str) -> DataFrame:
+    """Write ``df`` as the next version of ``table`` and let the catalog's ``name`` point to it.
+
+    A name that exists is moved to the new version in one step.
+    """
+    spark = df.sparkSession
+    write_version(df, table)
+    location = current_path(spark, table)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    return spark.table(name)

@@ -51,9 +51,9 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 
 def run_stream_land_bronze(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream the trip table into a fresh bronze table and return what landed."""
-    lake = Lake.fresh(spark, "stream", lake_root)
+    lake = Lake.open(spark, "stream", lake_root)
     query = start_land_bronze(
-        spark, f"{data_dir.rstrip('/')}/taxi_trips.parquet", lake.path("bronze"), lake.path("_checkpoints", "bronze")
+        spark, f"{data_dir.rstrip('/')}/taxi_trips.parquet", lake.path("stream", "bronze"), lake.path("_checkpoints", "bronze")
     )
     query.awaitTermination()
-    return read_bronze(spark, lake.path("bronze"))
+    return read_bronze(spark, lake.path("stream", "bronze"))

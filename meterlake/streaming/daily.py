@@ -85,8 +85,8 @@ def read_daily(spark: SparkSession, result_table: str) -> DataFrame:
 
 def run_stream_daily_metrics(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream the trip table through the daily aggregation and return the latest result."""
-    lake = Lake.fresh(spark, "stream", lake_root)
-    table = lake.path("daily_trip_metrics")
+    lake = Lake.open(spark, "stream", lake_root)
+    table = lake.path("stream", "daily_trip_metrics")
     query = start_daily_metrics(
         spark, f"{data_dir.rstrip('/')}/taxi_trips.parquet", table, lake.path("_checkpoints", "daily")
     )
