@@ -23,7 +23,14 @@ from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source
 from meterlake.plans.gold import load_staging, month_gold
 from meterlake.plans.warehouse import warehouse_daily
 from meterlake.sources import tables
-from meterlake.sources.lake import Lake, current_version, read_current, write_partitioned, write_version
+from meterlake.sources.lake import (
+    Lake,
+    current_version,
+    read_current,
+    read_table_or_empty,
+    write_partitioned,
+    write_version,
+)
 from meterlake.workspace import materialize
 
 KEY = "pickup_date"
@@ -128,12 +135,13 @@ def refresh_by_deliveries(trips: DataFrame, deliveries: DataFrame, initial: Data
     if current_version(spark, progress) is not None:
         done = read_current(spark, progress).first()["done_until"]
         arrived = arrived.where(F.col("delivered_at") > wall_clock(done))
+    arrived = materialize(arrived.select(F.col("file_name").alias("source_file"), "run", "delivered_at"))
+    scanned = tables.scan_parquet(trips)
     for run in arrived.groupBy("run").agg(F.max("delivered_at").alias("done_until")).orderBy("run").collect():
-        files = arrived.where(F.col("run") == run.run).select(F.col("file_name").alias("source_file")).distinct()
-        rows = tables.scan_parquet(trips.join(sized_broadcast(files), "source_file", "left_semi"))
-        write_partitioned(rows, landed, "source_month", "source_file")
-        dated = spark.read.schema(schema.BRONZE_SCHEMA).parquet(landed).withColumn(KEY, pickup_date())
-        days = materialize(dated.join(sized_broadcast(files), "source_file", "left_semi").select(KEY).distinct())
+        files = sized_broadcast(arrived.where(F.col("run") == run.run).select("source_file"))
+        write_partitioned(scanned.join(files, "source_file", "left_semi"), landed, "source_month", "source_file")
+        dated = read_table_or_empty(spark, landed, schema.BRONZE_SCHEMA).withColumn(KEY, pickup_date())
+        days = materialize(dated.join(files, "source_file", "left_semi").select(KEY).distinct())
         fresh = daily_trip_metrics(dated.join(sized_broadcast(days), KEY, "left_semi")).withColumn("last_run", F.lit(run.run))
         write_version(merge_upsert(read_current(spark, table), fresh, KEY, [*schema.DAILY_MEASURES, "last_run"]), table)
         write_version(spark.createDataFrame([(run.done_until,)], "done_until timestamp_ntz"), progress)
