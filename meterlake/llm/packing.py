@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.tokens import ID_BYTES, read_definition, word_tokens
@@ -94,13 +94,27 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
+def _deal(length: Column, groups: int) -> Column:
+    """A group for each piece: the pieces of a batch go around the groups by length, so all get a like mix."""
+
+    @F.pandas_udf("long")
+    def deal(lengths: pd.Series) -> pd.Series:
+        values = lengths.to_numpy(np.int64)
+        dealt = np.empty(len(values), np.int64)
+        dealt[np.argsort(-values, kind="stable")] = (np.arange(len(values)) + zlib.crc32(values.tobytes())) % groups
+        return pd.Series(dealt)
+
+    return deal(length)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; any column besides ``length`` is carried along.
 
-    The pieces are dealt evenly, by a hash of the whole row, into groups of
-    about ``group_pieces``, and each group is packed by one task. Offsets in a
+    The pieces are stored and then dealt evenly, copies too, into groups of
+    about ``group_pieces``. Each group is packed by one task. Offsets in a
     sequence have no gaps. An empty table gives an empty result.
     """
+    pieces = materialize(pieces)
     groups = max(1, round(pieces.count() / group_pieces))
 
     def place_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -110,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         return rows
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("group", _deal(F.col("length"), groups))
     return dealt.groupBy("group").applyInPandas(place_group, f"{fields}, sequence_id long, offset long")
 
 
@@ -122,7 +136,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document goes: one row per piece, without the ids."""
-    return pack(materialize(token_pieces(documents, capacity, tokenizer_path)), capacity)
+    return pack(token_pieces(documents, capacity, tokenizer_path), capacity)
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SHARDS = 4
 #: The share of a feature among a document's n-grams is multiplied by this.
 SCALE = 16.0
 SAME_WORD = 1
+#: Steps in which the sampled share of the labels is set; fine enough for any number of labels.
+SHARE_STEPS = 1 << 48
 KNOWN_WORDS = 1 << 17
 
 
@@ -132,7 +134,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int = TRA
         "doc_id", F.col("quality").alias("label")
     )
     share = min(1.0, max_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARE_STEPS)) < int(share * SHARE_STEPS))
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -73,6 +73,14 @@ def test_packed_sequences_hold_every_document(spark, documents):
     assert packing.pack_documents(table.limit(0)).count() == 0
 
 
+def test_copies_are_packed_by_several_tasks(spark):
+    copies = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(100).cast("long").alias("length"))
+    packed = packing.pack(copies, capacity=1000, group_pieces=200)
+    per_task = packed.groupBy((F.col("sequence_id") / (1 << 32)).cast("long")).count().collect()
+    assert len(per_task) == 10 and max(r["count"] for r in per_task) < 400
+    assert packed.select("sequence_id", "offset").distinct().count() == 2000
+
+
 def test_token_totals_follow_signed_changes_once(spark, scratch):
     schema = "source string, lang string, tokenizer string, tokens_before long, tokens_after long"
     load = spark.createDataFrame([("a", "en", "t", None, 5), ("a", "en", "t", None, 7), (None, "en", "t", None, 1), ("b", None, "t", None, 2)], schema)
