@@ -6,6 +6,9 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +100,9 @@ def cap_rows_per_month(
     3. Only a crossing file that fails the check (gaps or repeated positions)
        is ranked, block by block (:func:`_first_rows_by_blocks`), so no task
        ever holds a whole file or month.
+
+    The last file that each month needs is a constant of the later scans, so
+    that Parquet skips the files behind it.
     """
     if n is None:
         return df
@@ -111,6 +117,9 @@ def cap_rows_per_month(
         .withColumn("_cut", F.col("_lo") + F.col("_room"))
     )
     files = materialize(files)
+    last_files = files.groupBy(month).agg(F.max(file).alias("last")).collect()
+    needed = [(F.col(month) == r[month]) & (F.col(file) <= r["last"]) for r in last_files]
+    df = df.where(reduce(or_, needed, F.lit(False)))
     crossing = files.where(F.col("_rows") > F.col("_room")).select(month, file, "_cut")
     if crossing.isEmpty():
         files = files.withColumn("_exact", F.lit(True))

@@ -100,7 +100,8 @@ def incremental_daily_refresh(
     months, latest = changed_months(deliveries, since)
     table = lake.path("warehouse", "daily_metrics_final")
     if months:
-        staged = daily_trip_metrics(trips.where(F.col("source_month").isin(months))).select(*schema.DAILY_NAMES)
+        changed = daily_trip_metrics(trips.where(F.col("source_month").isin(months)))
+        staged = materialize(changed.select(*schema.DAILY_NAMES))  # both the check and the merge read it
         result = checked_merge_upsert(target, staged, KEY, schema.DAILY_MEASURES)
     else:
         result = target.select(*schema.DAILY_NAMES)
@@ -153,7 +154,7 @@ def refresh_by_deliveries(trips: DataFrame, deliveries: DataFrame, initial: Data
 
 def run_merge_upsert(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The warehouse table after upserting one month's gold by date."""
-    staged = month_gold(tables.trips(spark, data_dir), month)
+    staged = materialize(month_gold(tables.trips(spark, data_dir), month))
     return checked_merge_upsert(warehouse_daily(spark, data_dir), staged, KEY, schema.DAILY_MEASURES).select(
         *schema.DAILY_NAMES
     )
@@ -167,7 +168,7 @@ def run_delete_not_in_source(spark: SparkSession, data_dir: str, month: str = DE
         .select(F.col("tpep_pickup_datetime").cast(T.DateType()).alias(KEY))
         .distinct()
     )
-    return delete_not_in_source(warehouse_daily(spark, data_dir), keys, KEY).select(*schema.DAILY_NAMES)
+    return delete_not_in_source(warehouse_daily(spark, data_dir), materialize(keys), KEY).select(*schema.DAILY_NAMES)
 
 
 def run_warehouse_sync(

@@ -46,6 +46,11 @@ def test_cap_across_files_with_gaps(spark):
         assert _keys(clean.cap_rows_per_month(df, n)) == _keys(_first_n_brute_force(df, n)), n
 
 
+def test_cap_skips_files_behind_the_last_one_needed(spark, sf001):
+    capped = clean.cap_rows_per_month(tables.trips(spark, sf001), 10)
+    assert "LessThanOrEqual(source_file," in capped._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cap_with_repeated_positions(spark):
     # Copies: two identical rows share one position in the file.
     rows = [fx.trip(1, "2021-01-03 10:00:00", None, 1, 1.0, 5.0, 6.0, row=p) for p in (0, 0, 2)]

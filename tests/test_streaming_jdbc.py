@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -90,6 +91,17 @@ def test_replace_then_append_doubles_rows(spark, sf0001):
     assert jdbc.count_rows(spark, db, "t").first()["total"] == 2 * rows.count()
 
 
+def test_reading_by_time_returns_every_row_once(spark):
+    db = jdbc.Database.embedded()
+    days = ["2020-12-31 23:59:59", "2021-03-01 00:00:00", "2021-03-02 12:00:00", "2021-03-03 00:00:00", "2021-07-01 00:00:00", None]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    jdbc.write_rows(rows, db, "t", mode="replace")
+    back = jdbc.read_by_time(spark, db, "t", "at", [dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 3)])
+    assert sorted(r.id for r in back.collect()) == list(range(6))
+    per_task = {tuple(sorted(r.ids)) for r in back.groupBy(F.spark_partition_id()).agg(F.collect_list("id").alias("ids")).collect()}
+    assert per_task == {(0, 5), (1, 2), (3, 4)}
+
+
 def test_ingest_reports_rejected_lines(spark, sf0001):
     lines = tables.read_table(spark, sf0001, "trip_csv_lines")
     stored, rejected = ingest.ingest_csv_to_jdbc(lines, jdbc.Database.embedded())
