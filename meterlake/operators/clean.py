@@ -7,7 +7,7 @@ unless it says otherwise.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,21 +63,30 @@ def dedup_rows(df: DataFrame, columns: list[str] = schema.TRIP_NAMES) -> DataFra
     return df.select(*columns).dropDuplicates()
 
 
+# Bits of a packed position that hold the row; a file may have about a million million rows.
+ROW_BITS = 40
+
+
 def dedup_keep_first(
-    df: DataFrame,
-    columns: list[str] = schema.TRIP_NAMES,
-    order: tuple[str, ...] = ("source_file", "file_row"),
+    df: DataFrame, columns: list[str] = schema.TRIP_NAMES, file: str = "source_file", row: str = "file_row"
 ) -> DataFrame:
-    """Collapse rows equal in ``columns`` to the one with the smallest ``order`` values.
+    """Collapse rows equal in ``columns`` to the one with the smallest file name and row position.
 
-    ``min`` over a struct is an ordinary partial aggregate, so each map task
-    sends at most one row per key to the shuffle.
+    All further columns, such as the month, must belong to the file. The
+    files are numbered in order, and file number and row are packed into one
+    long: Spark keeps the smallest number in a hash aggregate, where a text
+    would need sorting, and each map task sends at most one row per key.
     """
-    rest = [c for c in df.columns if c not in columns and c not in order]
-    picked = df.groupBy(*columns).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return picked.select(*columns, *[F.col(f"_first.{c}").alias(c) for c in order + tuple(rest)]).select(
-        *df.columns
-    )
+    of_file = [file, *(c for c in df.columns if c not in columns and c not in (file, row))]
+    numbered = df.select(*of_file).distinct().withColumn("_file", F.row_number().over(Window.orderBy(*of_file)))
+    numbered = materialize(numbered.select("_file", *[F.col(c).alias(f"_of_{c}") for c in of_file]))
+    files = sized_broadcast(numbered)
+    same_file = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in of_file])
+    position = F.shiftleft(F.col("_file").cast("long"), ROW_BITS) + F.coalesce(F.col(row) + 1, F.lit(0))
+    first = df.join(files, same_file).groupBy(*columns).agg(F.min(position).alias("_first"))
+    kept_row = F.nullif(F.col("_first").bitwiseAND(F.lit((1 << ROW_BITS) - 1)), F.lit(0)) - 1
+    found = first.withColumn("_file", F.shiftright("_first", ROW_BITS).cast("int")).join(files, "_file")
+    return found.select(*columns, kept_row.alias(row), *[F.col(f"_of_{c}").alias(c) for c in of_file]).select(*df.columns)
 
 
 def cap_rows_per_month(

@@ -68,6 +68,7 @@ def test_dedup_keep_first_keeps_smallest_position(spark):
         fx.trip(None, None, None, None, None, None, None, file="c.parquet", row=1),
     ]
     out = clean.dedup_keep_first(spark.createDataFrame(rows, schema.BRONZE_SCHEMA))
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.source_file, r.file_row) for r in out.collect()) == [("a.parquet", 3), ("c.parquet", 0)]
 
 
