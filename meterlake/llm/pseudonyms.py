@@ -16,7 +16,7 @@ from meterlake.sources.tables import read_table
 FEISTEL_ROUNDS = 8
 
 CARD = r"(?<![\w.-])\d{13,19}(?![\w-])"
-PHONE = r"(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|(?<![\w.-])[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\w)"
+PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|(?<![\w.-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 DATE = r"(?<![\w-])(?:19|20)\d{2}([-/.])\d{2}\1\d{2}(?![\w-])"
@@ -79,10 +79,19 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Permutes the ten digits within valid area and exchange codes, and keeps prefix and signs."""
+    """Permutes the ten digits, and keeps prefix and signs.
+
+    Area and exchange codes below 200 are never assigned, but are written all
+    the same. Each code stays on its side of 200, so an assignable number gets
+    an assignable one.
+    """
     digits = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
     area, exchange, line = (F.substring(digits, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
-    moved = permute(area - 200, (exchange - 200) * 10_000 + line, 800, 8_000_000, key, "phone")
+    lowest = lambda code: F.when(code < 200, 0).otherwise(200)
+    codes = lambda code: F.when(code < 200, 200).otherwise(800)
+    moved = permute(
+        area - lowest(area), (exchange - lowest(exchange)) * 10_000 + line, codes(area), codes(exchange) * 10_000, key, "phone"
+    )
     parts = r"^(.*?)\d{3}(\D+)\d{3}(\D)\d{4}$"
     body = F.regexp_replace(value, r"^\+1", "+")
     lead, middle, last = (F.regexp_extract(body, parts, i) for i in (1, 2, 3))
@@ -91,7 +100,11 @@ def _phone(value: Column, key: str) -> Column:
         _let(
             moved,
             lambda p: F.concat(
-                _padded(p["high"] + 200, 3), middle, _padded(F.floor(p["low"] / 10_000) + 200, 3), last, _padded(p["low"] % 10_000, 4)
+                _padded(p["high"] + lowest(area), 3),
+                middle,
+                _padded(F.floor(p["low"] / 10_000) + lowest(exchange), 3),
+                last,
+                _padded(p["low"] % 10_000, 4),
             ),
         ),
     )

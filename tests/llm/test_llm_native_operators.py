@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -93,14 +94,21 @@ def test_pseudonyms_keep_form_and_link_equal_values(spark):
     text = f"Call {PHONE} or {CARD}, {IP}. {SSN}; {DAY}: <{MAIL}>!"
     (one, n), (two, _), (other, _) = [*replaced(spark, [text, f"again {CARD} {PHONE}"]), *replaced(spark, [text], "other key")]
     assert n == 6 and not any(v in one for v in (CARD, PHONE, IP, SSN, DAY, MAIL)) and one != other
-    import re
-
     shape = r"Call (\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}) or (4\d{15}), (\d+\.\d+\.\d+\.\d+)\. (\d{3}-\d\d-\d{4}); ((?:19|20)\d\d-\d\d-\d\d): <u[0-9a-f]{16}@mail\.invalid>!"
     found = re.fullmatch(shape, one)
     assert found and luhn(found[2]) and max(map(int, found[3].split("."))) < 256
     assert two == f"again {found[2]} {found[1]}"
 
 
+def test_phone_numbers_with_any_codes_get_pseudonyms(spark):
+    numbers = ["+1 (017) 555-7713", "+1 (269) 155-0001", "(100) 099-0000", "199-200-1234", "+1 (269) 555-3296"]  # made up
+    got = replaced(spark, numbers)
+    assert all(n == 1 and text != number for (text, n), number in zip(got, numbers))
+    low = lambda text: [code < "200" for code in re.findall(r"\d{3}", text.removeprefix("+1"))[:2]]
+    assert [re.sub(r"\d", "0", t.removeprefix("+1")) for t, _ in got] == [re.sub(r"\d", "0", n.removeprefix("+1")) for n in numbers]
+    assert [low(text) for text, _ in got] == [low(number) for number in numbers]
+
+
 def test_values_that_fail_their_check_stay(spark):
     texts = [None, "", "no digits", "4539578763621487 1999-02-30 300.1.2.3 000-12-3456 v1.2.3 12 2024", "5.5.5.5.5"]
     assert replaced(spark, texts) == [(t, 0) for t in texts]
