@@ -1,8 +1,10 @@
 """Removing lines that many sites repeat, such as licences, menus and banners.
 
-How widely a line is spread is estimated with one HyperLogLog sketch of sites
-per line hash. Only lines whose estimate is close to the threshold are counted
-exactly.
+How widely a line is spread is first estimated with one HyperLogLog sketch of
+sites per line hash. The lines that may be spread widely enough are then
+counted exactly, without documents that are near copies of another one: an
+article that many sites reprint is no boilerplate, and near-duplicate removal
+decides about it.
 """
 
 from __future__ import annotations
@@ -13,13 +15,20 @@ from pyspark.sql import functions as F
 from meterlake.sources.tables import read_table
 from meterlake.workspace import materialize
 
-#: A line on this many sites or more is boilerplate.
+#: A line of at least LONG_LINE characters on this many sites or more is boilerplate.
 MIN_SITES = 10
-#: Estimates within this share of the threshold are replaced by exact counts.
+#: Shorter lines, which sites also share by chance, need this many.
+MIN_SITES_SHORT = 10
+LONG_LINE = 25
+#: Estimates down to this share below the threshold are counted exactly.
 MARGIN = 0.3
 SKETCH_LOG_K = 10
 #: Line hashes that are sent to every task at most (8 bytes each); more are joined by a shuffle.
 SENT_HASHES = 1_000_000
+#: Texts are near copies if they share this much of their shingles of SHINGLE_WORDS words, estimated from the SAMPLE smallest hashes.
+COPY_SHARE = 0.8
+SHINGLE_WORDS = 5
+SAMPLE = 64
 
 
 def _line_hash(line: Column) -> Column:
@@ -31,38 +40,90 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SENT_HASHES else table
 
 
-def boilerplate_lines(documents: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def shingle_sample(text: Column) -> Column:
+    """The smallest hashes of the word shingles of ``text``, in order; a shorter text is one shingle."""
+    words = F.transform(F.split(F.trim(text), r"\s+"), lambda word: F.xxhash64(word))
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(F.array(words), lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))
+    return F.slice(F.array_sort(F.array_distinct(F.element_at(shingles, 1))), 1, SAMPLE)
+
+
+def alike(a: Column, b: Column) -> Column:
+    """Estimated share of shingles that two texts have in common, from their samples."""
+    both = F.slice(F.array_sort(F.array_union(a, b)), 1, SAMPLE)
+    return F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
+
+
+def near_copies(texts: DataFrame, lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """Keys (column ``copy``) of texts that are near copies of another text with a smaller key.
+
+    ``texts`` has ``key`` and ``text``, ``lines`` the ``key``, ``length`` of the
+    text, ``line`` and ``line_length`` of every line, and ``spread`` for each
+    line to look at its number of ``holders`` and the ``first`` text (``key``,
+    ``length``) that has it. A text is compared with the first texts that have
+    its rarest and its longest such line.
+    """
+    firsts = lines.join(spread, "line").groupBy("key", "length").agg(
+        F.min_by("first", "holders").alias("rarest"), F.max_by("first", "line_length").alias("longest")
+    )
+    pairs = firsts.select("key", "length", F.explode(F.array_distinct(F.array("rarest", "longest"))).alias("first"))
+    shorter, longer = F.least("length", "first.length"), F.greatest("length", "first.length")
+    pairs = materialize(
+        pairs.where((F.col("first.key") < F.col("key")) & (shorter >= longer * (COPY_SHARE - 0.1))).select(
+            F.col("key").alias("copy"), F.col("first.key").alias("origin")
+        )
+    )
+    needed = pairs.select(F.col("copy").alias("key")).union(pairs.select("origin")).distinct()
+    samples = materialize(
+        texts.join(_small(needed), "key", "left_semi").select("key", shingle_sample(F.col("text")).alias("sample")).dropDuplicates(["key"])
+    )
+    copy, origin = (samples.select(F.col("key").alias(c), F.col("sample").alias(f"{c}_sample")) for c in ("copy", "origin"))
+    compared = pairs.join(copy, "copy").join(origin, "origin")
+    return compared.where(alike(F.col("copy_sample"), F.col("origin_sample")) >= COPY_SHARE).select("copy").distinct()
+
+
+def boilerplate_lines(
+    documents: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES, min_sites_short: int = MIN_SITES_SHORT
+) -> DataFrame:
     """Hashes (column ``line``) of the lines that at least ``min_sites`` distinct sites have.
 
-    Lines are compared without the spaces around them; blank lines are not
-    counted. Documents without a site count as one site together.
+    Lines under ``LONG_LINE`` characters need ``min_sites_short`` sites. Lines
+    are compared without the spaces around them; blank lines are not counted.
+    Documents without a site count as one site together, and near copies of
+    another document do not count.
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
+    texts = documents.select(site.alias("site"), F.xxhash64("doc_id", site, "text").alias("key"), "text")
     lines = (
-        documents.select(site.alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+        texts.select("site", "key", F.char_length("text").alias("length"), F.explode(F.split("text", "\n")).alias("line"))
         .where(F.trim("line") != "")
-        .select("site", _line_hash(F.col("line")).alias("line"))
+        .select("site", "key", "length", _line_hash(F.col("line")).alias("line"), F.char_length(F.trim("line")).alias("line_length"))
+    )
+    sketched = lines.groupBy("line").agg(
+        F.hll_sketch_agg("site", SKETCH_LOG_K).alias("sites"),
+        F.when(F.max("line_length") >= LONG_LINE, min_sites).otherwise(min_sites_short).alias("least"),
+        F.count("*").alias("holders"),
+        F.min(F.struct("key", "length")).alias("first"),
+    )
+    wide = materialize(
+        sketched.where(F.hll_sketch_estimate("sites") >= F.col("least") * (1 - MARGIN)).select("line", "least", "holders", "first")
     )
-    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_LOG_K).alias("sites"))
-    estimated = sketched.select("line", F.hll_sketch_estimate("sites").alias("sites"))
-    wide = materialize(estimated.where(F.col("sites") >= min_sites * (1 - MARGIN)))
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
-    unsure = wide.where(~sure).select("line")
-    counted = lines.join(_small(unsure), "line").distinct().groupBy("line").count()
-    return wide.where(sure).select("line").unionByName(counted.where(F.col("count") >= min_sites).select("line"))
+    copies = materialize(near_copies(texts, lines, _small(wide)))
+    originals = lines.join(_small(wide.select("line", "least")), "line").join(_small(copies), F.col("key") == F.col("copy"), "left_anti")
+    counted = originals.select("line", "least", "site").distinct().groupBy("line", "least").count()
+    return counted.where(F.col("count") >= F.col("least")).select("line")
 
 
 def remove_boilerplate(
-    documents: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES, max_share: float = 0.5
+    documents: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES, min_sites_short: int = MIN_SITES_SHORT
 ) -> DataFrame:
     """``documents`` with boilerplate lines cut from ``text``, and ``lines_removed``.
 
-    A document that would lose more than ``max_share`` of its characters is a
-    copy of another document rather than a page with boilerplate. It is left
-    whole, for near-duplicate removal to decide. ``n_chars`` follows the text
-    where the column exists. A NULL or empty text stays as it is.
+    The lines are cut whatever their share of the text, so a document that has
+    no others ends up empty. ``n_chars`` follows the text where the column
+    exists. A NULL or empty text stays as it is.
     """
-    common = materialize(boilerplate_lines(documents, site_col, min_sites))
+    common = materialize(boilerplate_lines(documents, site_col, min_sites, min_sites_short))
     found = (
         documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
         .select("doc_id", _line_hash(F.col("line")).alias("line"))
@@ -76,7 +137,7 @@ def remove_boilerplate(
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("marked_lines", _line_hash(line)))
     text = F.array_join(kept, "\n")
-    cut = F.col("marked_lines").isNotNull() & (F.char_length(text) >= F.char_length("text") * (1 - max_share))
+    cut = F.col("marked_lines").isNotNull()
     result = marked.withColumn("lines_removed", F.when(cut, F.size(lines) - F.size(kept)).otherwise(0))
     result = result.withColumn("text", F.when(F.col("lines_removed") > 0, text).otherwise(F.col("text")))
     if "n_chars" in documents.columns:

@@ -164,7 +164,26 @@ def test_lines_of_many_sites_are_cut(spark):
     assert len(got) == len(docs)
     for i, text, _, _ in docs:
         kept = "\n".join(line for line in (text or "").split("\n") if line.strip() not in common)
-        want = text if text is None or len(kept) < len(text) / 2 else kept
+        want = text if text is None else kept
         assert got[i].text == want, (i, text)
         assert got[i].lines_removed == 0 or got[i].n_chars == len(want)
     assert boilerplate.remove_boilerplate(table.limit(0)).count() == 0
+
+
+def words(rng, n):
+    return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+
+def test_lines_are_cut_whatever_their_share_but_reprints_stay(spark):
+    rng = random.Random(3)
+    passage, article = words(rng, 60), [words(rng, 30) for _ in range(8)]
+    pages = [words(rng, 10) for _ in range(30)]
+    docs = [(i, f"{own}\n{passage}", f"s{i % 15}") for i, own in enumerate(pages)]
+    reprints = ["\n".join(article[: i % 8] + [f"{article[i % 8]} edited{i}"] + article[i % 8 + 1 :]) for i in range(30)]
+    docs += [(100 + i, text if i % 2 else "\n".join(article), f"s{i % 15}") for i, text in enumerate(reprints)]
+    docs += [(200, f"{passage}\n" + "\n".join(article), "s1"), (201, passage, "s2")]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(table).collect()}
+    assert [got[i] for i in range(30)] == pages
+    assert all(got[i] == text for i, text, _ in docs if 100 <= i < 200)
+    assert got[200] == "\n".join(article) and got[201] == ""
