@@ -16,7 +16,7 @@ from meterlake.sources.tables import read_table
 from meterlake.workspace import materialize
 
 #: A line of at least LONG_LINE characters on this many sites or more is boilerplate.
-MIN_SITES = 10
+MIN_SITES = 3
 #: Shorter lines, which sites also share by chance, need this many.
 MIN_SITES_SHORT = 10
 LONG_LINE = 25

@@ -187,3 +187,16 @@ def test_lines_are_cut_whatever_their_share_but_reprints_stay(spark):
     assert [got[i] for i in range(30)] == pages
     assert all(got[i] == text for i, text, _ in docs if 100 <= i < 200)
     assert got[200] == "\n".join(article) and got[201] == ""
+
+
+def test_passages_on_few_sites_are_cut_beside_a_hot_site(spark):
+    rng = random.Random(4)
+    passages = {n: words(rng, 55) for n in range(1, 10)}
+    docs = []
+    for n, passage in passages.items():
+        docs += [(f"{words(rng, 80)}\n{passage}\nshort {n}", f"s{i}" if i else "hot") for i in range(n) for _ in range(2)]
+    docs += [(words(rng, 80), "hot") for _ in range(len(docs) // 2)]
+    table = spark.createDataFrame([(i, *d) for i, d in enumerate(docs)], "doc_id long, text string, source string")
+    left = "\n".join(r.text for r in boilerplate.remove_boilerplate(table).collect())
+    assert [n for n, passage in passages.items() if passage in left] == [1, 2]
+    assert all(f"short {n}" in left for n in passages)
