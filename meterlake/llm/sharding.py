@@ -1,13 +1,16 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Linked documents start in random shards. In each round a document wants to
-join the shard of its better connected neighbours, and as many may move as the
-shard has room for, small groups first. Documents without links then fill every
-shard to its exact size.
+Each group of linked documents starts whole in a shard with room for it, large
+groups first; a group that no shard can hold starts in as few as possible. In
+each round a document then wants to join the shard of its better connected
+neighbours, and as many may move as the shard has room for, small groups first.
+Documents without links fill every shard to its exact size.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +42,42 @@ def number_rows(rows: DataFrame, within: str, key: str, total: int) -> DataFrame
     ).drop("part", "place", "before")
 
 
+def place_groups(counts: dict[int, int], room: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """Shards for ``counts[size]`` groups of each size, where shard s has room for ``room[s]`` members.
+
+    Groups of one size are numbered from 0. The first list has runs of whole
+    groups (size, first number, number after the last, shard). The second has
+    the pieces of groups that no shard could hold: size, number, first member,
+    member after the last, shard. Every split fills a shard, so there are
+    fewer splits than shards.
+    """
+    room, whole, pieces = list(room), [], []
+    for size in sorted(counts, reverse=True):
+        number = 0
+        while number < counts[size]:
+            left, widest = counts[size] - number, room.index(max(room))
+            if room[widest] < size:
+                start = 0
+                while start < size:
+                    widest = room.index(max(room))
+                    end = min(size, start + room[widest])
+                    pieces.append((size, number, start, end, widest))
+                    room[widest] -= end - start
+                    start = end
+                number += 1
+                continue
+            above = lambda level: [max(0, r - level) // size for r in room]
+            taken = above(bisect_left(range(room[widest]), True, key=lambda level: sum(above(level)) <= left))
+            if not any(taken):
+                taken[widest] = 1
+            for shard, n in enumerate(taken):
+                if n:
+                    whole.append((size, number, number + n, shard))
+                    room[shard] -= n * size
+                    number += n
+    return whole, pieces
+
+
 def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
     """``nodes`` (``node``, ``shard``) after moving linked nodes together.
 
@@ -81,8 +120,7 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every document; the documents of any two shards differ by one at most.
 
     Documents with equal texts are linked (a NULL text equals an empty one)
-    and share a shard unless their group is larger than the shard has room
-    for. Columns: ``doc_id``, ``size`` (bytes of the text plus 1),
+    and share a shard unless no shard has room for their group. Columns: ``doc_id``, ``size`` (bytes of the text plus 1),
     ``text_crc32``, ``shard`` and ``slot``, gapless from 0 in each shard.
     Repeated rows and rows without an id each get a slot of their own.
     """
@@ -98,13 +136,24 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     total = rows.count()
     same = ["text_hash", "text_crc32", "size"]
-    groups = rows.groupBy(same).agg(F.min("node").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    members = materialize(rows.join(groups, same).select("node", "first"))
-    start = members.select("node", F.pmod(F.xxhash64("node", F.lit("start")), F.lit(shards)).cast("int").alias("shard"))
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    groups = materialize(rows.groupBy(same).agg(F.min("node").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    whole, pieces = place_groups({r.copies: r["count"] for r in groups.groupBy("copies").count().collect()}, quota)
+    spark = documents.sparkSession
+    runs = spark.createDataFrame(whole, "copies long, low long, high long, shard int")
+    here = lambda number: (F.col(number) >= F.col("low")) & (F.col(number) < F.col("high"))
+    turns = number_rows(groups, "copies", "first", total).withColumnRenamed("number", "turn")
+    found = turns.alias("g").join(F.broadcast(runs).alias("r"), (F.col("g.copies") == F.col("r.copies")) & here("turn"), "left")
+    homes = found.select(*same, "first", "g.copies", "turn", "shard")
+    members = materialize(rows.select("node", *same).join(homes, same).drop(*same))
+    start = members.where("shard IS NOT NULL").select("node", "shard")
+    if pieces:
+        parts = F.broadcast(spark.createDataFrame(pieces, "copies long, turn long, low long, high long, shard int"))
+        split = number_rows(members.where("shard IS NULL").drop("shard"), "first", "node", total)
+        start = start.unionByName(split.join(parts, ["copies", "turn"]).where(here("number")).select("node", "shard"))
     links = members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     grouped = materialize(number_rows(propagate_labels(start, links, shards, total // shards), "shard", "node", total))
 
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
     found = {r.shard: r["count"] for r in grouped.groupBy("shard").count().collect()}
     taken = [min(quota[s], found.get(s, 0)) for s in range(shards)]
     kept = grouped.where(F.col("number") < F.element_at(F.array(*map(F.lit, quota)), F.col("shard") + 1))

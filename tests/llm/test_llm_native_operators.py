@@ -30,6 +30,37 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert {r.size for r in got if r.doc_id in (900, 901, 902)} == {1}
 
 
+def test_groups_that_fit_stay_whole(spark):
+    all_in_fours = [f"four {i // 4}" for i in range(1600)]
+    two_large = ["large a"] * 120 + ["large b"] * 120 + [f"pair {i // 2}" for i in range(1200)] + [f"alone {i}" for i in range(160)]
+    for texts in (all_in_fours, two_large):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        shards = defaultdict(set)
+        sizes = Counter()
+        for r in sharding.shard_documents(table).collect():
+            shards[texts[r.doc_id]].add(r.shard)
+            sizes[r.shard] += 1
+        assert set(sizes.values()) == {200} and all(len(s) == 1 for s in shards.values())
+
+
+def test_groups_are_placed_once_and_rarely_split():
+    rng = random.Random(6)
+    for _ in range(300):
+        counts = {rng.randint(2, rng.choice((6, 200))): rng.randint(1, 60) for _ in range(rng.randint(1, 6))}
+        total = sum(size * n for size, n in counts.items()) + rng.randint(0, 50)
+        room = [total // 8 + (s < total % 8) for s in range(8)]
+        whole, pieces = sharding.place_groups(counts, room)
+        members = Counter((size, i) for size, low, high, _ in whole for i in range(low, high) for _ in range(size))
+        members.update((size, i) for size, i, low, high, _ in pieces for _ in range(low, high))
+        assert members == {(size, i): size for size, n in counts.items() for i in range(n)}
+        used = Counter()
+        for size, low, high, shard in whole:
+            used[shard] += size * (high - low)
+        for _, _, low, high, shard in pieces:
+            used[shard] += high - low
+        assert all(used[s] <= room[s] for s in range(8)) and len({p[:2] for p in pieces}) < 8
+
+
 def test_sharding_of_few_or_no_rows(spark):
     schema = "doc_id long, text string"
     assert sharding.shard_documents(spark.createDataFrame([], schema)).count() == 0
