@@ -8,7 +8,6 @@ lands unpartitioned. Landing a month again replaces that month only.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from meterlake.sources.lake import (
     write_partitioned,
     write_version,
 )
+from meterlake.workspace import new_dir
 
 REJECTED_SCHEMA = schema.struct(
     [
@@ -66,21 +66,15 @@ def land_bronze(
         "rejected": lake.path("bronze", "rejected_csv_lines"),
         "zones": lake.path("bronze", "taxi_zones"),
     }
-    # Typed lines feed both the landed rows and the quarantine; keeping them
-    # for the two writes types every line once.
-    typed = csv_lines.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = csv_lines.with_month(csv_lines.accepted(typed), deliveries)
-        rows = tables.scan_parquet(trips).unionByName(csv_bronze_rows_from(accepted))
-        write_partitioned(rows, paths["trips"])
-        rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries).select(*REJECTED_SCHEMA.fieldNames())
-        if current_version(lake.spark, paths["rejected"]) is not None:
-            landed = csv_lines.with_month(lines.select("file_name").distinct(), deliveries).select("source_month").distinct()
-            earlier = read_current(lake.spark, paths["rejected"], REJECTED_SCHEMA)
-            rejected = rejected.unionByName(earlier.join(F.broadcast(landed), "source_month", "left_anti"))
-        write_version(rejected, paths["rejected"])
-    finally:
-        typed.unpersist()
+    typed = csv_lines.store_typed(lines, new_dir(lake.spark, "typed-lines"))
+    accepted = csv_lines.with_month(csv_lines.accepted(typed), deliveries)
+    write_partitioned(tables.scan_parquet(trips).unionByName(csv_bronze_rows_from(accepted)), paths["trips"])
+    rejected = csv_lines.with_month(csv_lines.quarantine(typed), deliveries).select(*REJECTED_SCHEMA.fieldNames())
+    if current_version(lake.spark, paths["rejected"]) is not None:
+        landed = csv_lines.with_month(lines.select("file_name").distinct(), deliveries).select("source_month").distinct()
+        earlier = read_current(lake.spark, paths["rejected"], REJECTED_SCHEMA)
+        rejected = rejected.unionByName(earlier.join(F.broadcast(landed), "source_month", "left_anti"))
+    write_version(rejected, paths["rejected"])
     write_parquet(tables.conform(zones, schema.ZONE_COLUMNS), paths["zones"])
     return paths
 

@@ -21,6 +21,7 @@ from meterlake.operators.fares import expected_fares
 from meterlake.sources import csv_lines
 from meterlake.sources.lake import Lake, read_current, write_parquet, write_partitioned, write_version
 from meterlake.sources.tables import read_table, scan_parquet, trips
+from meterlake.workspace import new_dir
 
 
 def daily_rolling_revenue(raw_trips: DataFrame) -> DataFrame:
@@ -160,14 +161,15 @@ def deliveries_to_key_metrics(raw_trips: DataFrame, lines: DataFrame, lake: Lake
     """
     spark = raw_trips.sparkSession
     bronze, silver, gold = (lake.path("key_metrics", layer) for layer in ("bronze", "silver", "gold"))
-    csv = csv_lines.scan_csv_typed(lines).select(
+    typed = csv_lines.store_typed(lines, new_dir(spark, "typed-lines"))
+    csv = csv_lines.accepted(typed).select(
         *schema.TRIP_NAMES,
         F.regexp_extract("file_name", r"\d{4}-\d{2}", 0).alias("source_month"),
         F.col("file_name").alias("source_file"),
         (F.col("line_number") - 2).alias("file_row"),
     )
     write_partitioned(scan_parquet(raw_trips).unionByName(csv), bronze)
-    write_parquet(csv_lines.rejected_lines(lines), lake.path("key_metrics", "rejected_csv_lines"))
+    write_parquet(csv_lines.quarantine(typed), lake.path("key_metrics", "rejected_csv_lines"))
     landed = spark.read.schema(schema.BRONZE_SCHEMA).parquet(bronze)
     write_parquet(dedup_rows(filter_valid_trips(landed.where("tpep_pickup_datetime IS NOT NULL"))), silver)
     daily = S.with_week_over_week_growth(S.with_unit_ratios(daily_trip_metrics(spark.read.parquet(silver))))

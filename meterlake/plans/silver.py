@@ -14,7 +14,6 @@ dynamic partition overwrite, so writing one month never touches another.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +25,8 @@ from meterlake.operators.clean import cap_rows_per_month, drop_incomplete_rows,
 from meterlake.operators.layout import sized_broadcast
 from meterlake.operators.quality import parquet_months
 from meterlake.sources import csv_lines, tables
-from meterlake.sources.lake import Lake, read_table_or_empty, write_parquet, write_partitioned
-from meterlake.workspace import materialize
+from meterlake.sources.lake import Lake, gathered_by_month, read_table_or_empty, write_parquet, write_partitioned
+from meterlake.workspace import materialize, new_dir
 
 SILVER_CLEAN_COLUMNS = schema.TRIP_NAMES + ["trip_duration_min", "source_month"]
 SILVER_CLEAN_SCHEMA = schema.struct(
@@ -62,7 +61,8 @@ def silver_clean(lines: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Da
     A month with any line of the wrong field count or a field that does not
     fit its type fails as a whole and yields no rows.
     """
-    return silver_clean_typed(csv_lines.with_month(csv_lines.typed_lines(lines), deliveries))
+    typed = csv_lines.store_typed(lines, new_dir(lines.sparkSession, "typed-lines"))
+    return silver_clean_typed(csv_lines.with_month(typed, deliveries))
 
 
 def silver_clean_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,15 +87,10 @@ def cleaning_audit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def publish_silver_clean(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
     """Write rule-cleaned silver per month (good months only) and return the status report.
 
-    The typed lines feed both the month status and the cleaned rows; they
-    are kept for the two passes so every line is typed once.
+    Every line is typed once, for the month status and the cleaned rows together.
     """
-    typed = csv_lines.with_month(csv_lines.typed_lines(lines), deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, status = silver_clean_typed(typed)
-        write_partitioned(rows, path)
-    finally:
-        typed.unpersist()
+    rows, status = silver_clean(lines, deliveries)
+    write_partitioned(gathered_by_month(rows), path)
     return status
 
 
@@ -150,9 +145,9 @@ def run_scan_csv_typed(spark: SparkSession, data_dir: str, lake_root: str | None
     Lines that do not fit are written to ``rejected_csv_lines`` with their file,
     line number and reason.
     """
-    lines = _lines(spark, data_dir)
-    write_parquet(csv_lines.rejected_lines(lines), Lake.open(spark, "csv", lake_root).path("csv", "rejected_csv_lines"))
-    return csv_lines.scan_csv_typed(lines)
+    typed = csv_lines.store_typed(_lines(spark, data_dir), new_dir(spark, "typed-lines"))
+    write_parquet(csv_lines.quarantine(typed), Lake.open(spark, "csv", lake_root).path("csv", "rejected_csv_lines"))
+    return csv_lines.accepted(typed)
 
 
 def run_parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +160,8 @@ def run_parse_timestamp_strict(spark: SparkSession, data_dir: str, lake_root: st
 
     The failing months are written to ``failing_months`` with their first offending text.
     """
-    parsed, report = csv_lines.parse_timestamps_strict(_lines(spark, data_dir), _deliveries(spark, data_dir))
+    typed = csv_lines.store_typed(_lines(spark, data_dir), new_dir(spark, "typed-lines"))
+    parsed, report = csv_lines.parse_timestamps_strict(typed, _deliveries(spark, data_dir))
     write_parquet(report, Lake.open(spark, "csv", lake_root).path("csv", "failing_months"))
     return parsed
 

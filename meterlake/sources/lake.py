@@ -46,6 +46,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def gathered_by_month(df: DataFrame) -> DataFrame:
+    """``df`` dealt so that few tasks hold rows of one month.
+
+    A month then gets few files, however many shuffle partitions ``df`` had;
+    adaptive execution splits a large month over several tasks.
+    """
+    return df.hint("rebalance", "source_month")
+
+
 def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
     """Replace exactly the partitions (by ``source_month`` unless told) that ``df`` has rows for.
 
