@@ -27,6 +27,9 @@ SKETCH_LOG_K = 10
 SENT_HASHES = 1_000_000
 #: Texts are near copies if they share this much of their shingles of SHINGLE_WORDS words, estimated from the SAMPLE smallest hashes.
 COPY_SHARE = 0.8
+#: A text is also a copy if this much of it, in characters, is lines of one other text that is about as long.
+#: It takes several lines: one long passage on many short pages is boilerplate.
+LINE_SHARE, COPIED_LINES = 0.7, 4
 SHINGLE_WORDS = 5
 SAMPLE = 64
 
@@ -60,26 +63,33 @@ def near_copies(texts: DataFrame, lines: DataFrame, spread: DataFrame) -> DataFr
     ``texts`` has ``key`` and ``text``, ``lines`` the ``key``, ``length`` of the
     text, ``line`` and ``line_length`` of every line, and ``spread`` for each
     line to look at its number of ``holders`` and the ``first`` text (``key``,
-    ``length``) that has it. A text is compared with the first texts that have
-    its rarest and its longest such line.
+    ``length``) that has it. The lines that a text shares with one first text
+    are added up, which tells copies with some lines rewritten. Copies whose edits
+    touch more lines are found by their shingles: a text is compared with the
+    first texts that have its rarest and its longest such line.
     """
-    firsts = lines.join(spread, "line").groupBy("key", "length").agg(
-        F.min_by("first", "holders").alias("rarest"), F.max_by("first", "line_length").alias("longest")
+    held = lines.join(spread, "line").groupBy("key", "length", "first").agg(
+        F.sum("line_length").alias("shared"), F.count_distinct("line").alias("n_lines"), F.min("holders").alias("holders"), F.max("line_length").alias("line_length")
     )
-    pairs = firsts.select("key", "length", F.explode(F.array_distinct(F.array("rarest", "longest"))).alias("first"))
     shorter, longer = F.least("length", "first.length"), F.greatest("length", "first.length")
-    pairs = materialize(
-        pairs.where((F.col("first.key") < F.col("key")) & (shorter >= longer * (COPY_SHARE - 0.1))).select(
-            F.col("key").alias("copy"), F.col("first.key").alias("origin")
-        )
+    earlier = (F.col("first.key") < F.col("key")) & (shorter >= longer * (COPY_SHARE - 0.1))
+    held = materialize(held)
+    mostly = (F.col("shared") >= F.col("length") * LINE_SHARE) & (F.col("n_lines") >= COPIED_LINES)
+    by_lines = held.where(earlier & mostly).select(F.col("key").alias("copy"))
+    firsts = held.groupBy("key", "length").agg(
+        F.min_by("first", "holders").alias("rarest"), F.max_by("first", "line_length").alias("longest")
     )
+    pairs = firsts.select("key", "length", F.explode(F.array_distinct(F.array("rarest", "longest"))).alias("first"))
+    pairs = pairs.where(earlier).select(F.col("key").alias("copy"), F.col("first.key").alias("origin"))
+    pairs = materialize(pairs.join(_small(by_lines.distinct()), "copy", "left_anti"))
     needed = pairs.select(F.col("copy").alias("key")).union(pairs.select("origin")).distinct()
     samples = materialize(
         texts.join(_small(needed), "key", "left_semi").select("key", shingle_sample(F.col("text")).alias("sample")).dropDuplicates(["key"])
     )
     copy, origin = (samples.select(F.col("key").alias(c), F.col("sample").alias(f"{c}_sample")) for c in ("copy", "origin"))
     compared = pairs.join(copy, "copy").join(origin, "origin")
-    return compared.where(alike(F.col("copy_sample"), F.col("origin_sample")) >= COPY_SHARE).select("copy").distinct()
+    by_shingles = compared.where(alike(F.col("copy_sample"), F.col("origin_sample")) >= COPY_SHARE).select("copy")
+    return by_lines.unionByName(by_shingles).distinct()
 
 
 def boilerplate_lines(

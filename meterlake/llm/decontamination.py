@@ -100,7 +100,7 @@ class Phrases:
             new = np.concatenate([[True], first[1:] > last[:-1] + 1])
             spans = zip(first[new].tolist(), last[np.append(np.flatnonzero(new)[1:] - 1, len(rows) - 1)].tolist())
             at = [m.span() for m in _WORD.finditer(texts[i])]
-            items = sorted(set().union(*(self.owners[p] for p in set(phrase[rows].tolist()))))
+            items = sorted(set().union(*(self.owners[p] for p in set(phrase[rows].tolist()))) - {None})
             result[i] = (counts[i], [(a, b, at[a][0], at[b][1]) for a, b in spans], items)
         return result
 

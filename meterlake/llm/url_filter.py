@@ -1,7 +1,7 @@
 """Judging URLs by rules for hosts and folders.
 
 A rule covers a host with its subdomains and everything below a path. Each URL
-is expanded into all host suffixes and path prefixes that a rule could name.
+is expanded into the host suffixes and path prefixes that a rule could name.
 These meet the rules by a short hash prefix first; the full digest confirms.
 """
 
@@ -24,14 +24,19 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every host suffix with every path prefix that ends in a slash, and with the whole path."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.split(path, "/")
-    folders = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, F.lit(1), i), "/"))
-    paths = F.array_distinct(F.concat(F.transform(F.slice(folders, F.lit(1), F.size(steps) - 1), lambda p: F.concat(p, F.lit("/"))), F.array(path)))
-    return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
+def _expressions(host: Column, path: Column, shapes: list[tuple[int, int, bool]]) -> Column:
+    """The host suffixes and path prefixes that a rule could name.
+
+    ``shapes`` has each number of host labels and of slashes that rules have, and whether the rule's path ends
+    in a slash. Nothing else is built, so a URL takes no more than its own length for each shape.
+    """
+    found = []
+    for labels, slashes, folder in shapes:
+        suffix = F.when(F.size(F.split(host, r"\.")) >= labels, F.substring_index(host, ".", -labels))
+        depth = F.length(path) - F.length(F.replace(path, F.lit("/")))
+        prefix = F.when(depth >= slashes, F.concat(F.substring_index(path, "/", slashes), F.lit("/"))) if folder else F.when(depth == slashes, path)
+        found.append(F.concat(suffix, prefix))
+    return F.array_distinct(F.array_compact(F.array(*found)))
 
 
 def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -46,7 +51,10 @@ def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     host, path = host_and_path(F.col(url_col))
     parted = pages.drop("rule", "verdict").withColumns({"host": host, "path": path})
     places = parted.select("host", "path").distinct().where("host != ''")
-    expanded = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"))).alias("expression"))
+    slashes = F.length("path") - F.length(F.replace("path", F.lit("/")))
+    shapes = rules.where("host IS NOT NULL AND path IS NOT NULL").select(F.size(F.split("host", r"\.")), slashes, F.col("path").endswith("/"))
+    shapes = sorted(map(tuple, shapes.distinct().collect())) or [(1, 1, True)]
+    expanded = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"), shapes)).alias("expression"))
     asked = expanded.select("host", "path", F.sha2("expression", 256).alias("digest"))
     known = (
         rules.select(F.concat("host", "path").alias("rule"), F.lower("verdict").alias("verdict"))
