@@ -16,6 +16,7 @@ from meterlake.operators.aggregate import (
     zone_daily_metrics,
     zone_hourly_balance,
 )
+from meterlake.operators.changes import detect_month_drift, explain_revenue_changes
 from meterlake.operators.clean import dedup_rows, filter_valid_trips
 from meterlake.operators.fares import expected_fares
 from meterlake.sources import csv_lines
@@ -138,6 +139,16 @@ def run_expected_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_fares(trips(spark, data_dir))
 
 
+def run_explain_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone, hour, payment type, rate and vendor that moved each day's revenue most within a week."""
+    return explain_revenue_changes(trips(spark, data_dir))
+
+
+def run_detect_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every trip column's values from month to month."""
+    return detect_month_drift(trips(spark, data_dir))
+
+
 KEY_METRICS = [
     "pickup_date",
     "total_revenue",
