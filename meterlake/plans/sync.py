@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from meterlake import schema
 from meterlake.errors import MissingInputError
-from meterlake.functions.columns import month_label, pickup_date, wall_clock
+from meterlake.functions.columns import month_label, wall_clock
 from meterlake.operators.aggregate import daily_trip_metrics
 from meterlake.operators.layout import sized_broadcast
 from meterlake.operators.merge import checked_merge_upsert, delete_not_in_source, merge_upsert
+from meterlake.plans.file_sums import daily_from_sums, record_batch, sums_as_of
 from meterlake.plans.gold import load_staging, month_gold
 from meterlake.plans.warehouse import warehouse_daily
 from meterlake.sources import tables
@@ -27,7 +28,6 @@ from meterlake.sources.lake import (
     Lake,
     current_version,
     read_current,
-    read_table_or_empty,
     write_partitioned,
     write_version,
 )
@@ -122,33 +122,46 @@ def next_since(spark: SparkSession, lake: Lake):
 def refresh_by_deliveries(trips: DataFrame, deliveries: DataFrame, initial: DataFrame, lake: Lake) -> DataFrame:
     """Process all new Parquet deliveries, one run per calendar month of arrival, and return the warehouse table.
 
-    A run lands its files (a file sent again replaces its earlier rows) and
-    recomputes every pickup date that they hold from all rows landed so far, so
-    late trips correct earlier days. Each run starts from the table and the
+    A run lands its files and stores their sums per pickup date, in place of
+    those of the same files sent before. Every date that the files hold, or
+    held before, is then recomputed from the sums of all files, so late trips
+    correct earlier days while only the run's own files are read. A date that
+    has lost its last trip is taken out. Each run starts from the table and the
     progress that the last one stored; without new deliveries nothing changes.
     ``last_run`` is the month of the last run that touched the row's date.
     """
     spark = trips.sparkSession
-    landed, table, progress = (lake.path("refresh", name) for name in ("taxi_trips", "daily_metrics_final", "progress"))
+    landed, sums, table, progress = (
+        lake.path("refresh", name) for name in ("taxi_trips", "file_sums", "daily_metrics_final", "progress")
+    )
     if current_version(spark, table) is None:
         write_version(initial.select(*schema.DAILY_NAMES, F.lit(None).cast("string").alias("last_run")), table)
-    arrived = deliveries.where("file_format = 'parquet'").withColumn("run", month_label("delivered_at"))
+    arrived, last_batch = deliveries.where("file_format = 'parquet'").withColumn("run", month_label("delivered_at")), ""
     if current_version(spark, progress) is not None:
         done = read_current(spark, progress).first()["done_until"]
-        arrived = arrived.where(F.col("delivered_at") > wall_clock(done))
+        arrived, last_batch = arrived.where(F.col("delivered_at") > wall_clock(done)), _batch(done)
     arrived = materialize(arrived.select(F.col("file_name").alias("source_file"), "run", "delivered_at"))
     scanned = tables.scan_parquet(trips)
     for run in arrived.groupBy("run").agg(F.max("delivered_at").alias("done_until")).orderBy("run").collect():
-        files = sized_broadcast(arrived.where(F.col("run") == run.run).select("source_file"))
+        files, batch = sized_broadcast(arrived.where(F.col("run") == run.run).select("source_file")), _batch(run.done_until)
         write_partitioned(scanned.join(files, "source_file", "left_semi"), landed, "source_month", "source_file")
-        dated = read_table_or_empty(spark, landed, schema.BRONZE_SCHEMA).withColumn(KEY, pickup_date())
-        days = materialize(dated.join(files, "source_file", "left_semi").select(KEY).distinct())
-        fresh = daily_trip_metrics(dated.join(sized_broadcast(days), KEY, "left_semi")).withColumn("last_run", F.lit(run.run))
-        write_version(merge_upsert(read_current(spark, table), fresh, KEY, [*schema.DAILY_MEASURES, "last_run"]), table)
+        record_batch(scanned, files, sums, batch)
+        before, now = sums_as_of(spark, sums, last_batch), sums_as_of(spark, sums, batch)
+        days = materialize(before.unionByName(now).join(files, "source_file", "left_semi").select(KEY).distinct())
+        fresh = daily_from_sums(now.join(sized_broadcast(days), KEY, "left_semi")).withColumn("last_run", F.lit(run.run))
+        merged = merge_upsert(read_current(spark, table), fresh, KEY, [*schema.DAILY_MEASURES, "last_run"])
+        emptied = days.join(now, KEY, "left_anti")
+        write_version(merged.join(emptied, KEY, "left_anti"), table)
         write_version(spark.createDataFrame([(run.done_until,)], "done_until timestamp_ntz"), progress)
+        last_batch = batch
     return read_current(spark, table).select(*schema.DAILY_NAMES, "last_run")
 
 
+def _batch(done_until: dt.datetime) -> str:
+    """Name of the batch that ends with this delivery; names sort by time."""
+    return done_until.strftime("%Y%m%dT%H%M%S.%f")
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake import schema
 from meterlake.operators.aggregate import borough_daily_metrics, zone_hourly_balance
 from meterlake.operators.fares import expected_fares
-from meterlake.plans import bronze, folder, sync, warehouse
+from meterlake.plans import bronze, daily, file_sums, folder, sync, warehouse
 from meterlake.sources.lake import Lake, read_current
 from meterlake.sources.tables import scan_table
 
@@ -138,3 +138,35 @@ def test_boroughs_and_zone_balance(spark):
     balance = {r.LocationID: (r.hour, r.departures, r.arrivals, r.net_arrivals) for r in zone_hourly_balance(_trips(spark, *rows)).collect()}
     hour = dt.datetime(2021, 3, 1, 8)
     assert balance == {10: (hour, 1, 0, -1), 20: (hour, 1, 4, 3), 99: (hour, 1, 0, -1)}
+
+
+def test_file_sent_again_corrects_the_dates_that_it_lost(spark):
+    lake = Lake.fresh(spark, "test-refresh")
+    log = "file_name string, source_month string, file_format string, delivered_at timestamp_ntz"
+    sent = [("trips_2021-03.parquet", "2021-03", "parquet", dt.datetime(2021, 4, day)) for day in (2, 3, 4)]
+    other = ("trips_2021-04.parquet", "2021-04", "parquet", dt.datetime(2021, 4, 2))
+    initial = spark.createDataFrame([], schema.DAILY_SCHEMA)
+    late = _trip("2021-03-01", 5.0, "2021-04")
+
+    def refresh(trips, *deliveries):
+        rows = sync.refresh_by_deliveries(trips, spark.createDataFrame(list(deliveries), log), initial, lake).collect()
+        return {str(r.pickup_date): (r.total_trips, r.total_revenue) for r in rows}
+
+    full = _trips(spark, _trip("2021-03-01", 7.0, "2021-03"), _trip("2021-03-02", 1.0, "2021-03", 1), late)
+    assert refresh(full, sent[0], other) == {"2021-03-01": (2, 12.0), "2021-03-02": (1, 1.0)}
+    shorter = _trips(spark, _trip("2021-03-03", 2.0, "2021-03"), late)
+    assert refresh(shorter, *sent[:2], other) == {"2021-03-01": (1, 5.0), "2021-03-03": (1, 2.0)}
+    assert refresh(_trips(spark, late), *sent, other) == {"2021-03-01": (1, 5.0)}
+
+
+def test_mart_after_each_delivery_equals_one_built_anew(spark):
+    lake = Lake.fresh(spark, "test-mart")
+    draft = _trips(spark, _trip("2021-03-01", 7.0, "2021-03"), _trip("2021-03-02", 1.0, "2021-03", 1))
+    true = _trips(spark, _trip("2021-03-04", 3.0, "2021-03"))
+    april = _trips(spark, _trip("2021-03-04", 4.0, "2021-04"), _trip("2021-04-01", 9.0, "2021-04", 1))
+    runs = [(draft, draft), (true.unionByName(april), true.unionByName(april))]
+    for _ in range(2):  # repeating both runs changes nothing
+        for run, (delivered, held) in enumerate(runs, 1):
+            got = file_sums.deliver_to_mart(delivered, delivered.select("source_file"), run, lake).drop("run")
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, daily.trips_to_metrics_mart(held).collect()))
+    assert {r.run for r in file_sums.mart_history(lake).select("run").collect()} == {1, 2}
