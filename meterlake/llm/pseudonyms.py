@@ -8,6 +8,8 @@ share one. Everything is built-in column functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from meterlake.sources.tables import read_table
 
 FEISTEL_ROUNDS = 8
 
-CARD = r"(?<![\w.-])\d{13,19}(?![\w-])"
+CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\w-])"
 PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|(?<![\w.-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -28,13 +30,22 @@ ANY = "|".join([EMAIL, DATE, PHONE, SOCIAL, ADDRESS, CARD])
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1900-01-01", 250, 292
 
 
+def keyed_hash(key: str, *parts: Column) -> Column:
+    """Hexadecimal digits that only a holder of ``key`` can compute for ``parts``."""
+    secret = F.sha2(F.lit(key).cast("binary"), 256)  # of fixed length, so that key and parts can't be mistaken
+    return F.sha2(F.concat_ws(":", secret, *(p.cast("string") for p in parts)).cast("binary"), 256)
+
+
 def permute(high: Column, low: Column, highs: Column | int, lows: Column | int, key: str, form: str) -> Column:
     """A keyed permutation of the pairs ``high`` < ``highs``, ``low`` < ``lows``, as a struct of both."""
     highs, lows = (F.lit(n).cast("long") if isinstance(n, int) else n for n in (highs, lows))
 
+    def shift(i: Column, half: Column) -> Column:
+        return F.conv(F.left(keyed_hash(key, F.lit(form), i, half), F.lit(15)), 16, 10).cast("long")
+
     def turn(pair: Column, i: Column) -> Column:
-        moved_high = F.pmod(pair["high"] + F.pmod(F.xxhash64(F.lit(key), F.lit(form), i, pair["low"]), highs), highs)
-        moved_low = F.pmod(pair["low"] + F.pmod(F.xxhash64(F.lit(key), F.lit(form), i, pair["high"]), lows), lows)
+        moved_high = F.pmod(pair["high"] + F.pmod(shift(i, pair["low"]), highs), highs)
+        moved_low = F.pmod(pair["low"] + F.pmod(shift(i, pair["high"]), lows), lows)
         odd = i % 2 == 1
         return F.struct(
             F.when(odd, moved_high).otherwise(pair["high"]).alias("high"),
@@ -78,6 +89,13 @@ def _card(value: Column, key: str) -> Column:
     return F.when(luhn_sum(value, 0) % 10 == 0, closed).otherwise(value)
 
 
+def _grouped_card(value: Column, key: str) -> Column:
+    """A card number written in groups of four, which stay."""
+    sign = F.substring(value, 5, 1)
+    digits = _card(F.translate(value, " -", ""), key)
+    return F.regexp_replace(digits, F.lit(r"(\d{4})(?=\d)"), F.concat(F.lit("$1"), sign))
+
+
 def _phone(value: Column, key: str) -> Column:
     """Permutes the ten digits, and keeps prefix and signs.
 
@@ -146,7 +164,7 @@ def _date(value: Column, key: str) -> Column:
 
 def _email(value: Column, key: str) -> Column:
     """A mailbox named by a keyed hash, at a host that never exists; upper and lower case count as one."""
-    return F.concat(F.lit("u"), F.lower(F.lpad(F.hex(F.xxhash64(F.lit(key), F.lit("email"), F.lower(value))), 16, "0")), F.lit("@mail.invalid"))
+    return F.concat(F.lit("u"), F.left(keyed_hash(key, F.lit("email"), F.lower(value)), F.lit(16)), F.lit("@mail.invalid"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -154,6 +172,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), _email(value, key))
         .when(value.rlike(r"^\d+$"), _card(value, key))
+        .when(value.rlike(r"^\d{4}[ -]\d{4}[ -]"), _grouped_card(value, key))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _social(value, key))
         .when(value.rlike(r"^\d{4}([-/.])\d{2}\1\d{2}$"), _date(value, key))
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
@@ -164,12 +183,14 @@ def pseudonym(value: Column, key: str) -> Column:
 def replace_personal_data(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``documents`` with pseudonyms in the text, and ``replaced``: how many values changed.
 
-    ``key`` is secret; another key gives other pseudonyms. Recognised are e-mail
+    ``key`` is secret and may not be empty; another key gives other pseudonyms. Recognised are e-mail
     addresses, North American phone and social security numbers, IPv4
     addresses, payment card numbers and dates written year first. A NULL or
     empty text stays as it is. Other columns are kept; one named
     ``replaced`` is replaced.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"({ANY})".replace(r"\1", r"\2")), F.lit(1)))
     matched = documents.withColumn("__found", found)
@@ -189,7 +210,8 @@ def run_pseudonyms(spark: SparkSession, data_dir: str, key: str | None = None) -
     """All documents with personal data replaced.
 
     The key comes from the setting ``spark.meterlake.pseudonym.key`` unless
-    given; without either a fixed key is used, which is fit for trials only.
+    given. Without either, the run draws a key of its own: equal values stay
+    linked within its result, but not with the results of other runs.
     """
-    key = key or spark.conf.get("spark.meterlake.pseudonym.key", "trial")
+    key = key or spark.conf.get("spark.meterlake.pseudonym.key", None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, data_dir, "documents"), key).select("doc_id", "replaced", "text")

@@ -55,6 +55,10 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return (mixed ^ mixed >> np.uint32(15)) % np.uint32(BUCKETS - 1)
 
 
+#: Stands for no bucket: its weight counts the groups that had rows to learn from.
+TRAINED = -1
+
+
 def train_ftrl(texts, labels, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1):
     """Weights after follow-the-regularised-leader updates, one document at a time."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -90,16 +94,18 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", k
         rows = rows.sort_values("order")
         w = train_ftrl(rows["text"], rows["label"])
         used = np.flatnonzero(w)
-        return pd.DataFrame({"bucket": used, "weight": w[used]})
+        return pd.DataFrame({"bucket": np.append(used, TRAINED), "weight": np.append(w[used], 1.0)})
 
     order = F.xxhash64(F.col(key_col).cast("string"))
     rows = labelled.select(
         F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"), order.alias("order")
     ).where("label IS NOT NULL")
     trained = rows.groupBy(F.pmod("order", F.lit(SHARDS)).alias("shard")).applyInPandas(train, "bucket int, weight double")
-    found = trained.groupBy("bucket").agg((F.sum("weight") / SHARDS).alias("weight")).toPandas()
+    found = trained.groupBy("bucket").agg(F.sum("weight").alias("weight")).toPandas().set_index("bucket")["weight"]
     model = np.zeros(BUCKETS, np.float32)
-    model[found["bucket"].to_numpy(np.int64)] = found["weight"]
+    if len(found):
+        groups = found.pop(TRAINED)
+        model[found.index.to_numpy(np.int64)] = found / groups
     return model
 
 

@@ -1,10 +1,11 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Each group of linked documents starts whole in a shard with room for it, large
-groups first; a group that no shard can hold starts in as few as possible. In
-each round a document then wants to join the shard of its better connected
-neighbours, and as many may move as the shard has room for, small groups first.
-Documents without links fill every shard to its exact size.
+The sizes of all groups of linked documents decide how many each shard can
+take whole. One document of each group is a seed and starts in the shard
+planned for its group; all others start anywhere. In each round, documents with
+settled neighbours move to the shard that most of these are in, as far as its
+quota allows, and are settled then. Documents without links fill every shard to
+its exact size.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from meterlake.sources.tables import read_table
 from meterlake.workspace import materialize
 
 SHARDS = 8
-ROUNDS = 6
-#: Parts of equally urgent moves that are admitted or refused together.
+#: Parts of one round's moves that are admitted or refused together.
 MOVE_PARTS = 256
+#: Most documents that follow one other of their group, so that no document has many links.
+FOLLOWERS = 64
 #: Rows that one task numbers in a row.
 NUMBERED_AT_ONCE = 100_000
 
@@ -78,42 +80,53 @@ def place_groups(counts: dict[int, int], room: list[int]) -> tuple[list[tuple],
     return whole, pieces
 
 
-def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
-    """``nodes`` (``node``, ``shard``) after moving linked nodes together.
+def propagate_labels(nodes: DataFrame, links: DataFrame, quotas: list[int]) -> DataFrame:
+    """``nodes`` (``node``, ``shard``, ``settled``) after labels have spread from the settled ones.
 
-    ``links`` (``a``, ``b``) holds each link once. No shard takes in more
-    nodes than ``capacity`` allows. A node follows only neighbours with more
-    links, or as many and a smaller number, so two nodes never just swap.
+    ``links`` (``a``, ``b``) holds each link once. A node settles in the shard
+    of most of its settled neighbours, the larger number on a tie, while shard s
+    holds at most ``quotas[s]`` settled nodes. Rounds go on until none settles;
+    what no settled neighbour or no room reaches stays where it was.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degrees = both.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-    state = materialize(nodes.join(degrees, "node"))
-    for _ in range(rounds):
-        own = state.select(F.col("node").alias("a"), F.col("degree").alias("own_degree"))
-        leads = (F.col("degree") > F.col("own_degree")) | (F.col("degree") == F.col("own_degree")) & (F.col("b") < F.col("a"))
-        votes = (
-            both.join(state.withColumnRenamed("node", "b"), "b").join(own, "a").where(leads)
-            .groupBy("a", "shard").agg(F.sum("degree").alias("votes"))
+    state = materialize(nodes.select("node", "shard", "settled"))
+    while True:
+        settled = state.where("settled").select(F.col("node").alias("b"), F.col("shard").alias("target"))
+        votes = both.join(settled, "b").groupBy(F.col("a").alias("node"), "target").agg(F.count("*").alias("votes"))
+        best = votes.groupBy("node").agg(F.max(F.struct("votes", "target")).alias("best"))
+        wishes = materialize(
+            state.where("NOT settled").join(best, "node")
+            .select("node", F.col("best.target").alias("target"), F.pmod(F.xxhash64("node"), F.lit(MOVE_PARTS)).alias("part"))
         )
-        wanted = votes.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("votes", F.col("shard").alias("target"))).alias("best"))
-        wishes = state.join(wanted, "node").where("best.target != shard").select(
-            "node",
-            F.col("best.target").alias("target"),
-            F.log2("best.votes").cast("int").alias("urgency"),
-            F.pmod(F.xxhash64("node"), F.lit(MOVE_PARTS)).alias("part"),
-        )
-        sizes = {r.shard: r["count"] for r in state.groupBy("shard").count().collect()}
-        room = F.element_at(F.array(*(F.lit(capacity - sizes.get(s, 0)) for s in range(shards))), F.col("target") + 1)
-        so_far = F.sum("count").over(Window.partitionBy("target").orderBy("urgency", "part"))
-        volumes = wishes.groupBy("target", "urgency", "part").count()
-        admitted = volumes.withColumn("so_far", so_far).where(F.col("so_far") <= room)
-        moves = materialize(wishes.join(admitted.drop("count", "so_far"), ["target", "urgency", "part"]).select("node", "target"))
+        sizes = {r.shard: r["count"] for r in state.where("settled").groupBy("shard").count().collect()}
+        room = F.element_at(F.array(*(F.lit(quota - sizes.get(s, 0)) for s, quota in enumerate(quotas))), F.col("target") + 1)
+        so_far = F.sum("count").over(Window.partitionBy("target").orderBy("part"))
+        admitted = wishes.groupBy("target", "part").count().withColumn("so_far", so_far).where(F.col("so_far") <= room)
+        moves = wishes.join(F.broadcast(admitted.select("target", "part")), ["target", "part"]).select("node", "target")
         if moves.isEmpty():
-            break
+            return state
         state = materialize(
-            state.join(moves, "node", "left").select("node", F.coalesce("target", "shard").alias("shard"), "degree")
+            state.join(moves, "node", "left").select(
+                "node", F.coalesce("target", "shard").alias("shard"), (F.col("settled") | F.col("target").isNotNull()).alias("settled")
+            )
         )
-    return state.select("node", "shard")
+
+
+def seeds_and_links(members: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Start of the propagation for ``members`` (``node``, ``first``, ``low``, ``place``, ``home``).
+
+    ``first`` and ``low`` name a group, or a piece of one that no shard could
+    hold. Its member at place 0 is the seed and starts settled at ``home``; the
+    others start in a shard chosen by hash. Each is linked with one member
+    before it, at most ``FOLLOWERS`` with the same, so labels reach a group of
+    n in about log n rounds and no key is hot.
+    """
+    seed = F.col("place") == 0
+    start = F.when(seed, F.col("home")).otherwise(F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
+    followed = members.select("first", "low", F.col("place").alias("leader"), F.col("node").alias("b"))
+    leader = F.floor((F.col("place") - 1) / FOLLOWERS)
+    links = members.where(~seed).withColumn("leader", leader).join(followed, ["first", "low", "leader"])
+    return members.select("node", start.alias("shard"), seed.alias("settled")), links.select(F.col("node").alias("a"), "b")
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -145,14 +158,16 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     turns = number_rows(groups, "copies", "first", total).withColumnRenamed("number", "turn")
     found = turns.alias("g").join(F.broadcast(runs).alias("r"), (F.col("g.copies") == F.col("r.copies")) & here("turn"), "left")
     homes = found.select(*same, "first", "g.copies", "turn", "shard")
-    members = materialize(rows.select("node", *same).join(homes, same).drop(*same))
-    start = members.where("shard IS NOT NULL").select("node", "shard")
-    if pieces:
-        parts = F.broadcast(spark.createDataFrame(pieces, "copies long, turn long, low long, high long, shard int"))
-        split = number_rows(members.where("shard IS NULL").drop("shard"), "first", "node", total)
-        start = start.unionByName(split.join(parts, ["copies", "turn"]).where(here("number")).select("node", "shard"))
-    links = members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    grouped = materialize(number_rows(propagate_labels(start, links, shards, total // shards), "shard", "node", total))
+    members = number_rows(rows.select("node", *same).join(homes, same).drop(*same), "first", "node", total)
+    parts = F.broadcast(spark.createDataFrame(pieces, "copies long, turn long, low long, high long, part_shard int"))
+    in_piece = (F.col("m.copies") == F.col("p.copies")) & (F.col("m.turn") == F.col("p.turn")) & here("number")
+    low = F.coalesce("low", F.lit(0))
+    placed = members.alias("m").join(parts.alias("p"), in_piece, "left").select(
+        "node", "first", low.alias("low"), (F.col("number") - low).alias("place"), F.coalesce("shard", "part_shard").alias("home")
+    )
+    start, links = seeds_and_links(materialize(placed), shards)
+    gathered = propagate_labels(start, materialize(links), quota).where("settled").select("node", "shard")
+    grouped = materialize(number_rows(gathered, "shard", "node", total))
 
     found = {r.shard: r["count"] for r in grouped.groupBy("shard").count().collect()}
     taken = [min(quota[s], found.get(s, 0)) for s in range(shards)]

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import boilerplate, fingerprints, pseudonyms, sharding, url_filter
@@ -43,6 +44,29 @@ def test_groups_that_fit_stay_whole(spark):
         assert set(sizes.values()) == {200} and all(len(s) == 1 for s in shards.values())
 
 
+def test_labels_gather_a_large_group_in_its_seeds_shard(spark):
+    members = [(g * 10_000 + i, g, 0, i, g) for g in (0, 1) for i in range(5000)]
+    table = spark.createDataFrame(members, "node long, first long, low long, place long, home int")
+    nodes, links = sharding.seeds_and_links(table, 4)
+    before = {r.node: r.shard for r in nodes.collect()}
+    degree = Counter(n for r in links.collect() for n in r)
+    assert links.count() == 9998 and max(degree.values()) <= sharding.FOLLOWERS + 1
+    after = {r.node: r.shard for r in sharding.propagate_labels(nodes, links, [5000] * 4).collect()}
+    assert all(after[node] == home for node, _, _, _, home in members)
+    assert sum(before[n] != after[n] for n in after) > 7000
+
+
+def test_labels_keep_to_quotas_and_follow_the_majority(spark):
+    seeds = [(i, i % 2, True) for i in range(3)]
+    waiting = [(i, 3, False) for i in range(10, 410)] + [(500, 3, False)]
+    nodes = spark.createDataFrame(seeds + waiting, "node long, shard int, settled boolean")
+    links = spark.createDataFrame([(i, s) for i in range(10, 410) for s in range(3)], "a long, b long")
+    got = sharding.propagate_labels(nodes, links, [102, 400, 0, 0]).collect()
+    assert {r.shard for r in got if r.node >= 10 and r.settled} == {0}  # two of the three seeds are there
+    assert 80 <= sum(r.settled and r.shard == 0 for r in got) <= 102
+    assert [(r.shard, r.settled) for r in got if r.node == 500] == [(3, False)]
+
+
 def test_groups_are_placed_once_and_rarely_split():
     rng = random.Random(6)
     for _ in range(300):
@@ -131,6 +155,19 @@ def test_pseudonyms_keep_form_and_link_equal_values(spark):
     assert two == f"again {found[2]} {found[1]}"
 
 
+def test_cards_in_groups_of_four_stay_linked_with_plain_ones(spark):
+    spaced, dashed = (sign.join(CARD[i : i + 4] for i in range(0, 16, 4)) for sign in " -")
+    ((text, n),) = replaced(spark, [f"{CARD}, {spaced}, {dashed}"])
+    plain, with_spaces, with_dashes = text.split(", ")
+    assert n == 3 and plain != CARD and with_spaces.replace(" ", "") == with_dashes.replace("-", "") == plain
+    assert re.fullmatch(r"\d{4}( \d{4}){3}", with_spaces) and re.fullmatch(r"\d{4}(-\d{4}){3}", with_dashes)
+
+
+def test_pseudonyms_need_a_key(spark):
+    with pytest.raises(ValueError):
+        replaced(spark, ["text"], "")
+
+
 def test_phone_numbers_with_any_codes_get_pseudonyms(spark):
     numbers = ["+1 (017) 555-7713", "+1 (269) 155-0001", "(100) 099-0000", "199-200-1234", "+1 (269) 555-3296"]  # made up
     got = replaced(spark, numbers)
