@@ -6,8 +6,8 @@ meet in some table but for about one pair in 150,000.
 
 Texts that meet are not all compared with each other. A shingle that no other candidate has bounds how
 alike a text can be to any other, which frees most candidates at once. The others are
-compared with the most central text of their buckets first; after that only texts
-that are still in different groups are.
+compared with the most central text of their buckets first. Texts that are still in different groups after that
+can only be alike if they differ from the central text in the same places, so they are looked up by these differences.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 LEAST_SHARE = 85
 COLLECTIONS, MINHASHES = 16, 3
 SHINGLES_AT_ONCE = 1 << 12
+#: Weight of a shared difference when two sets are compared through a third one.
+FAR_WEIGHT = 2 * (100 + LEAST_SHARE)
 
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(0, 1 << 63, COLLECTIONS * MINHASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,28 +111,67 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return materialize(pairs.distinct().join(of("b"), "b").join(of("a"), "a").where(alike).select("a", "b"))
 
 
+def _apart(spokes: DataFrame, near: DataFrame) -> DataFrame:
+    """How each set of ``spokes`` (``hub``, ``node``, ``group``) differs from its hub.
+
+    Shingles that no other candidate has are left out of both: no two sets can share them. ``other`` lists what only
+    one side has, first the set's own (``n_extra`` of them) and then the hub's. Two sets of one hub are alike
+    enough exactly if ``FAR_WEIGHT`` times the differences that they share reaches the sum of their ``far``.
+    """
+    of = lambda end: near.select(F.col("node").alias(end), F.col("shared").alias(f"of_{end}"))
+    extra = F.array_sort(F.array_except("of_node", "of_hub"))
+    lacking = F.array_sort(F.array_except("of_hub", "of_node"))
+    sizes = near.select("node", "n_shingles", "own")
+    told = spokes.join(of("hub"), "hub").join(of("node"), "node").select("hub", "node", "group", F.size(extra).alias("n_extra"), F.concat(extra, lacking).alias("other"))
+    far = (F.size("other") + F.col("own")) * (100 + LEAST_SHARE) - F.col("n_shingles") * (100 - LEAST_SHARE)
+    return materialize(told.join(sizes, "node").select("hub", "node", "group", "n_extra", "other", far.alias("far")))
+
+
+def _links_across(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Certain links, and pairs worth a comparison, between sets of one hub that are in different groups.
+
+    Sets that are alike enough without sharing a difference are all linked with the set nearest to the hub. In any
+    other pair one set is not (it is ``outer``), and both must share some differences, more the further they are from the
+    hub. If two lists in one order share ``least`` items, they share one even without the last ``least - 1`` of each.
+    """
+    middle = apart.groupBy("hub").agg(F.min(F.struct("far", "node")).alias("middle"))
+    placed = apart.join(middle, "hub").withColumn("outer", F.col("far") + F.col("middle.far") > 0)
+    certain = placed.where("NOT outer AND node != middle.node").select(F.col("middle.node").alias("a"), F.col("node").alias("b"))
+    sum_with_any = F.col("far") + F.when(F.col("outer"), F.col("middle.far")).otherwise(-F.col("middle.far"))
+    least = F.greatest(F.ceil(sum_with_any / FAR_WEIGHT), F.lit(1)).cast("int")
+    first = F.slice("other", F.lit(1), F.greatest(F.size("other") - least + 1, F.lit(0)))
+    about = F.struct("node", "group", "outer", "far", "n_extra", (F.size("other") - F.col("n_extra")).alias("n_lacking"))
+    listed = materialize(placed.select("hub", about.alias("set"), F.explode(first).alias("item")))
+    x, y = (listed.withColumnRenamed("set", side) for side in "xy")
+    most = F.least("x.n_extra", "y.n_extra") + F.least("x.n_lacking", "y.n_lacking")
+    apart_still = (F.col("x.group") != F.col("y.group")) & (F.col("x.outer") | F.col("y.outer"))
+    possible = (F.col("x.node") < F.col("y.node")) & apart_still & (most * FAR_WEIGHT >= F.col("x.far") + F.col("y.far"))
+    return certain, x.join(y, ["hub", "item"]).where(possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def links_between(met: DataFrame, shingles: DataFrame) -> DataFrame:
     """Enough links (``a``, ``b``) between sets for all that belong together to be connected.
 
     ``met`` comes from :func:`buckets`; ``shingles`` has ``node`` and the whole set of each node in it.
     """
     single = shingles.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = single.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-    bound = shingles.select("node", F.size("shingles").alias("n_shingles")).join(own, "node", "left").fillna(0, ["own"])
-    near = bound.where((F.col("n_shingles") - F.col("own")) * 100 >= F.col("n_shingles") * LEAST_SHARE)
+    alone = single.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1").groupBy("node").agg(F.collect_list("shingle").alias("alone"))
+    shared = F.when(F.col("alone").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "alone"))
+    bound = shingles.join(alone, "node", "left").select("node", F.size("shingles").alias("n_shingles"), shared.alias("shared"))
+    bound = bound.withColumn("own", F.col("n_shingles") - F.size("shared"))
+    near = materialize(bound.where(F.size("shared") * 100 >= F.col("n_shingles") * LEAST_SHARE))
     crowds = met.groupBy("node").agg(F.sum("crowd").alias("crowd"))
     set_of = F.struct("crowd", "node", "n_shingles", "own").alias("set")
     placed = materialize(met.select("key", "node").join(near.join(crowds, "node").select("node", set_of), "node").select("key", "set"))
     hubs = placed.groupBy("key").agg(F.max("set").alias("hub"))
-    spokes = placed.join(hubs, "key").where((F.col("set.node") != F.col("hub.node")) & _may_link("set", "hub"))
-    first = _confirmed(spokes.select(F.col("hub.node").alias("a"), F.col("set.node").alias("b")), shingles)
+    spokes = materialize(placed.join(hubs, "key").where("set.node != hub.node").select("hub", "set").distinct())
+    first = _confirmed(spokes.where(_may_link("set", "hub")).select(F.col("hub.node").alias("a"), F.col("set.node").alias("b")), shingles)
     reached = connected_components(first, "a", "b")
-    grouped = placed.join(reached, F.col("set.node") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set.node").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    open_sets = materialize(grouped.join(mixed, "key"))
-    one, other = (open_sets.select("key", F.col("set").alias(s), F.col("group").alias(f"{s}_group")) for s in ("x", "y"))
-    rest = one.join(other, "key").where((F.col("x.node") < F.col("y.node")) & (F.col("x_group") != F.col("y_group")) & _may_link("x", "y"))
-    return first.unionByName(_confirmed(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), shingles))
+    ends = spokes.select(F.col("hub.node").alias("hub"), F.col("set.node").alias("node"))
+    grouped = ends.join(reached, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("group"))
+    mixed = grouped.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("hub")
+    certain, rest = _links_across(_apart(grouped.join(mixed, "hub"), near))
+    return first.unionByName(certain).unionByName(_confirmed(rest, shingles))
 
 
 def minhash_groups(documents: DataFrame) -> DataFrame:
