@@ -32,6 +32,8 @@ COLLECTIONS, MINHASHES = 16, 3
 SHINGLES_AT_ONCE = 1 << 12
 #: Weight of a shared difference when two sets are compared through a third one.
 FAR_WEIGHT = 2 * (100 + LEAST_SHARE)
+#: Classes of shingle hashes by their last bits; a power of two.
+ENDINGS = 16
 
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(0, 1 << 63, COLLECTIONS * MINHASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,27 +114,32 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _apart(spokes: DataFrame, near: DataFrame) -> DataFrame:
-    """How each set of ``spokes`` (``hub``, ``node``, ``group``) differs from its hub.
+    """How each set of ``spokes`` (``hub``, ``node``, ``group``) differs from what most sets of its hub hold.
 
-    Shingles that no other candidate has are left out of both: no two sets can share them. ``other`` lists what only
-    one side has, first the set's own (``n_extra`` of them) and then the hub's. Two sets of one hub are alike
-    enough exactly if ``FAR_WEIGHT`` times the differences that they share reaches the sum of their ``far``.
+    ``other`` lists the shingles that only one of the two has, without those that no other candidate has: no two sets can
+    share them. Two sets of one hub are alike enough exactly if ``FAR_WEIGHT`` times the
+    differences that they share reaches the sum of their ``far``.
     """
     of = lambda end: near.select(F.col("node").alias(end), F.col("shared").alias(f"of_{end}"))
-    extra = F.array_sort(F.array_except("of_node", "of_hub"))
-    lacking = F.array_sort(F.array_except("of_hub", "of_node"))
-    sizes = near.select("node", "n_shingles", "own")
-    told = spokes.join(of("hub"), "hub").join(of("node"), "node").select("hub", "node", "group", F.size(extra).alias("n_extra"), F.concat(extra, lacking).alias("other"))
+    either = lambda a, b: F.array_union(F.array_except(a, b), F.array_except(b, a))
+    told = spokes.join(of("hub"), "hub").join(of("node"), "node").select("hub", "node", "group", either("of_node", "of_hub").alias("from_hub"))
+    told = materialize(told)
+    sets = told.groupBy("hub").agg(F.count("*").alias("sets"))
+    held = told.select("hub", F.explode("from_hub").alias("item")).groupBy("hub", "item").agg(F.count("*").alias("holders"))
+    usual = held.join(sets, "hub").where("holders * 2 > sets").groupBy("hub").agg(F.collect_list("item").alias("usual"))
+    other = F.when(F.col("usual").isNull(), F.col("from_hub")).otherwise(either("from_hub", "usual"))
+    placed = told.join(usual, "hub", "left").select("hub", "node", "group", F.array_sort(other).alias("other"))
     far = (F.size("other") + F.col("own")) * (100 + LEAST_SHARE) - F.col("n_shingles") * (100 - LEAST_SHARE)
-    return materialize(told.join(sizes, "node").select("hub", "node", "group", "n_extra", "other", far.alias("far")))
+    return materialize(placed.join(near.select("node", "n_shingles", "own"), "node").select("hub", "node", "group", "other", far.alias("far")))
 
 
 def _links_across(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Certain links, and pairs worth a comparison, between sets of one hub that are in different groups.
 
-    Sets that are alike enough without sharing a difference are all linked with the set nearest to the hub. In any
+    Sets that are alike enough without sharing a difference are all linked with the set that differs least. In any
     other pair one set is not (it is ``outer``), and both must share some differences, more the further they are from the
-    hub. If two lists in one order share ``least`` items, they share one even without the last ``least - 1`` of each.
+    usual. If two lists in one order share ``least`` items, they share one even without the last ``least - 1`` of each.
+    Counts of the differences by their last bits bound how many two sets can share.
     """
     middle = apart.groupBy("hub").agg(F.min(F.struct("far", "node")).alias("middle"))
     placed = apart.join(middle, "hub").withColumn("outer", F.col("far") + F.col("middle.far") > 0)
@@ -140,10 +147,11 @@ def _links_across(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
     sum_with_any = F.col("far") + F.when(F.col("outer"), F.col("middle.far")).otherwise(-F.col("middle.far"))
     least = F.greatest(F.ceil(sum_with_any / FAR_WEIGHT), F.lit(1)).cast("int")
     first = F.slice("other", F.lit(1), F.greatest(F.size("other") - least + 1, F.lit(0)))
-    about = F.struct("node", "group", "outer", "far", "n_extra", (F.size("other") - F.col("n_extra")).alias("n_lacking"))
-    listed = materialize(placed.select("hub", about.alias("set"), F.explode(first).alias("item")))
+    ending = lambda k: F.size(F.filter("other", lambda item: item.bitwiseAND(F.lit(ENDINGS - 1)) == k))
+    about = F.struct("node", "group", "outer", "far", F.array(*map(ending, range(ENDINGS))).alias("endings"))
+    listed = materialize(placed.select("hub", about.alias("set"), first.alias("first")).select("hub", "set", F.explode("first").alias("item")))
     x, y = (listed.withColumnRenamed("set", side) for side in "xy")
-    most = F.least("x.n_extra", "y.n_extra") + F.least("x.n_lacking", "y.n_lacking")
+    most = sum(F.least(F.col("x.endings")[k], F.col("y.endings")[k]) for k in range(ENDINGS))
     apart_still = (F.col("x.group") != F.col("y.group")) & (F.col("x.outer") | F.col("y.outer"))
     possible = (F.col("x.node") < F.col("y.node")) & apart_still & (most * FAR_WEIGHT >= F.col("x.far") + F.col("y.far"))
     return certain, x.join(y, ["hub", "item"]).where(possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
