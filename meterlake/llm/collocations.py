@@ -10,12 +10,12 @@ fingerprint are counted apart.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +29,10 @@ LEAST_COUNT = 100
 LONGEST = 5
 TOP = 2000
 NO_LANGUAGE = "und"
-#: Words that a task counts together before it hands on the sums.
-WORDS_AT_ONCE = 1 << 21
+#: Words that a task counts together before it hands on the sums. Their arrays take about 100 bytes a word.
+WORDS_AT_ONCE = 1 << 20
+#: Phrases whose counts a task adds up before it hands them on; they take about 250 bytes each.
+PHRASES_AT_ONCE = 1 << 18
 #: Frequent fingerprints are sent to the tasks as a bitmap of 2^26 bits (8 MB), however many
 #: there are. A bit that two fingerprints share only lets a rare phrase be counted too.
 FILTER_BITS = 26
@@ -56,6 +58,20 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, from 1 on."""
+    powers = np.full(size, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, out=powers)
+
+
+def _sums_before(values: np.ndarray, kind: type = np.uint64) -> np.ndarray:
+    """For each place, and the end, the sum of all ``values`` before it."""
+    sums = np.zeros(len(values) + 1, kind)
+    np.cumsum(values, dtype=kind, out=sums[1:])
+    return sums
+
+
 class WordRuns:
     """Words of several texts in a row, as numbers, with the prefix sums of their polynomial."""
 
@@ -79,15 +95,14 @@ class WordRuns:
         """Compute prefix sums once all texts are in."""
         self.words = list(self.number)
         self.ids = np.concatenate(self.parts)
+        self.parts.clear()
         languages, lengths = np.array(self.texts).T
         self.language = np.repeat(languages.astype(np.int32), lengths)
         codes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))[self.ids]
-        powers = np.repeat(np.array([[BASE], [INVERSE]], np.uint64), self.size, axis=1)
-        powers[:, 0] = 1
-        up, self.down = np.cumprod(powers, axis=1, dtype=np.uint64)
-        self.prefix = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(codes * up, out=self.prefix[1:])
-        self.breaks = np.concatenate([[0], np.cumsum(self.ids == 0)])
+        codes *= _powers(BASE, self.size)
+        self.down = _powers(INVERSE, self.size)
+        self.prefix = _sums_before(codes)
+        self.breaks = _sums_before(self.ids == 0, np.int32)
         names = list(self.languages)
         self.salt = np.fromiter((xxhash.xxh64_intdigest(n.encode("utf-8", "surrogatepass")) for n in names), np.uint64, len(names))
 
@@ -102,12 +117,15 @@ class WordRuns:
         if allowed is not None and part:
             if part not in self.rare:
                 places, prints = self.runs(part, None)
-                rare = np.zeros(self.size + 1, np.int64)
-                rare[places[~passes(prints, allowed)] + 1] = 1
-                self.rare[part] = np.cumsum(rare)
+                rare = np.zeros(self.size, bool)
+                rare[places[~passes(prints, allowed)]] = True
+                self.rare[part] = _sums_before(rare, np.int32)
             starts = starts[self.rare[part][starts + length - part + 1] == self.rare[part][starts]]
-        value = (self.prefix[starts + length] - self.prefix[starts]) * self.down[starts]
-        return starts, _mixed(value + self.salt[self.language[starts]] * np.uint64(2 * length + 1))
+        value = self.prefix[starts + length]
+        value -= self.prefix[starts]
+        value *= self.down[starts]
+        value += (self.salt * np.uint64(2 * length + 1))[self.language[starts]]
+        return starts, _mixed(value)
 
     def phrases(self, length: int, allowed: np.ndarray) -> Iterator[tuple[str, int, str, int]]:
         """Language, length, text and count of each frequent phrase, exact even if fingerprints collide."""
@@ -121,9 +139,11 @@ class WordRuns:
             same = self.language[starts] == self.language[pointer]
             for i in range(length):
                 same &= self.ids[starts + i] == self.ids[pointer + i]
-            for at, n in zip(starts[first].tolist(), np.bincount(group[same], minlength=len(first)).tolist()):
-                phrase = b" ".join(self.words[i] for i in self.ids[at : at + length])
-                yield names[self.language[at]], length, phrase.decode("utf-8", "surrogatepass"), n
+            at = starts[first]
+            ids, languages = self.ids[at[:, None] + np.arange(length)].tolist(), self.language[at].tolist()
+            for phrase, language, n in zip(ids, languages, np.bincount(group[same], minlength=len(first)).tolist()):
+                text = b" ".join([self.words[i] for i in phrase])
+                yield names[language], length, text.decode("utf-8", "surrogatepass"), n
             starts, prints = starts[~same], prints[~same]
 
 
@@ -133,12 +153,12 @@ def passes(prints: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     return (allowed[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _in_runs(batches: Iterator[pd.DataFrame]) -> Iterator[WordRuns]:
+def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[WordRuns]:
     """The texts of a task, about WORDS_AT_ONCE words at a time."""
     runs = WordRuns()
     for batch in batches:
         for text, language in zip(batch["text"], batch["lang"]):
-            runs.add(text, language)
+            runs.add(text.as_py(), language.as_py())
             if runs.size >= WORDS_AT_ONCE:
                 runs.close()
                 yield runs
@@ -156,9 +176,10 @@ def _frequent(texts: DataFrame, lengths: tuple[int, ...], allowed: Broadcast | N
             for length in lengths:
                 _, prints = runs.runs(length, allowed and allowed.value)
                 found, n = np.unique(prints, return_counts=True)
-                yield pd.DataFrame({"print": found.view(np.int64), "n": n})
+                yield pa.RecordBatch.from_pydict({"print": found.view(np.int64), "n": n})
+            del runs  # before the next ones are read
 
-    counted = texts.mapInPandas(count_prints, "print long, n long")
+    counted = texts.mapInArrow(count_prints, "print long, n long")
     return counted.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
 
 
@@ -172,6 +193,19 @@ def _add_to_bitmap(bitmap: np.ndarray, prints: DataFrame) -> None:
     bitmap[found["word"].to_numpy(np.int64)] |= found["bits"].to_numpy(np.int64).view(np.uint64)
 
 
+def _counted(counts: Counter) -> pa.RecordBatch:
+    """Rows of the phrases in ``counts``, whose keys are language, length and text."""
+    languages, sizes, phrases = zip(*counts) if counts else ((), (), ())
+    return pa.RecordBatch.from_pydict(
+        {
+            "lang": pa.array(languages, pa.string()),
+            "size": pa.array(sizes, pa.int32()),
+            "phrase": pa.array(phrases, pa.string()),
+            "f": pa.array(counts.values(), pa.int64()),
+        }
+    )
+
+
 def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur at least ``least`` times in a language.
 
@@ -187,13 +221,20 @@ def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT, longest: int = LON
             allowed = context.broadcast(bitmap.copy())
 
     def cut_out(batches):
+        counts = Counter()
         for runs in _in_runs(batches):
-            words = np.bincount(runs.language[runs.ids > 0], minlength=len(runs.languages))
-            yield pd.DataFrame({"lang": list(runs.languages), "size": 0, "phrase": "", "f": words})
+            for language, n in zip(runs.languages, np.bincount(runs.language[runs.ids > 0], minlength=len(runs.languages)).tolist()):
+                counts[language, 0, ""] += n
             for length in range(1, longest + 1):
-                yield pd.DataFrame(runs.phrases(length, allowed.value), columns=["lang", "size", "phrase", "f"])
-
-    found = texts.mapInPandas(cut_out, "lang string, size int, phrase string, f long")
+                for language, size, phrase, n in runs.phrases(length, allowed.value):
+                    counts[language, size, phrase] += n
+                if len(counts) >= PHRASES_AT_ONCE:
+                    yield _counted(counts)
+                    counts.clear()
+            del runs  # before the next ones are read
+        yield _counted(counts)
+
+    found = texts.mapInArrow(cut_out, "lang string, size int, phrase string, f long")
     return found.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -204,3 +205,17 @@ def test_phrases_with_one_fingerprint_are_counted_apart():
     runs.prefix[:] = 0  # every fingerprint collides
     everything = collocations.np.full(1 << (collocations.FILTER_BITS - 6), (1 << 64) - 1, "u8")
     assert sorted(runs.phrases(2, everything)) == [("en", 2, "a b", 3), ("en", 2, "c d", 2)]
+
+
+def test_fingerprints_take_little_memory_per_word():
+    runs = collocations.WordRuns()
+    for n in range(2_000):
+        runs.add(" ".join(f"w{(n * i) % 97}" for i in range(100)), "en")
+    everything = collocations.np.full(1 << (collocations.FILTER_BITS - 6), (1 << 64) - 1, "u8")
+    tracemalloc.start()
+    runs.close()
+    for length in range(1, 6):
+        runs.runs(length, everything)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * runs.size
